@@ -22,6 +22,12 @@ from reefcast.operators.ledger import ANALYSED_CATEGORIES
 from reefcast.storage import materialize, write_table
 
 
+SEGMENT_COLUMNS = (
+    "branch_id", "category", "product_name", "recency", "frequency", "monetary",
+    "r_band", "f_band", "m_band", "cluster", "legend", "status",
+)
+
+
 @dataclass(frozen=True)
 class ProductPage:
     rfm: DataFrame

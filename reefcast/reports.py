@@ -20,11 +20,14 @@ from reefcast.operators import rfm as R
 from reefcast.operators import segments as sg
 from reefcast.operators import series as S
 from reefcast.operators import timeline as TL
+from reefcast.plans import ingest as IN
 from reefcast.plans import product_page as PP
+from reefcast.plans import refresh as RF
 from reefcast.plans import sales_page as SP
 from reefcast.sources import headers as H
 from reefcast.sources import scan as SC
 from reefcast.sources.tables import SalesTables, read_sales_tables
+from reefcast.storage import read_current, run_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> SalesTables:
@@ -285,3 +288,36 @@ def sales_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
 def segment_table(spark: SparkSession, folder: str) -> DataFrame:
     """The per-product segment table without writing tables."""
     return PP.segment_table(_page(spark, folder))
+
+
+# Whole jobs. Each run writes its tables to a fresh folder under spark.checkpoint.dir
+# and returns the job's result table.
+
+
+def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.ingest_ledgers(_tables(spark, folder), run_folder(spark, "ingest_ledgers"))
+
+
+def upsert_workbook_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return IN.upsert_workbook_versions(_tables(spark, folder), run_folder(spark, "upsert_workbook_versions"))
+
+
+def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    t, ledger = _ledger(spark, folder)
+    out = run_folder(spark, "sales_dashboard")
+    SP.sales_dashboard(t.branches, ledger, out_dir=out)
+    return read_current(spark, f"{out}/kpis")
+
+
+def segment_products(spark: SparkSession, folder: str) -> DataFrame:
+    t, ledger = _ledger(spark, folder)
+    out = run_folder(spark, "segment_products")
+    PP.segment_products(t.branches, ledger, out_dir=out)
+    table = read_current(spark, f"{out}/segments").withColumn("branch_id", F.col("branch_id").cast("bigint"))
+    return table.select(*PP.SEGMENT_COLUMNS)
+
+
+def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "refresh_all")
+    RF.refresh_all(_tables(spark, folder), out)
+    return read_current(spark, f"{out}/summary")

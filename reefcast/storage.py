@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 COMMITS = "_commits"
@@ -116,3 +117,55 @@ def write_marker(spark: SparkSession, path: str) -> None:
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """Names of the marker files in a folder, sorted."""
     return sorted(_list_names(spark, folder))
+
+
+MANIFEST = "manifest"
+
+
+def replace_partitions(df: DataFrame, table_dir: str, key: str, replaced: DataFrame | None = None) -> None:
+    """Replace the partitions of the key values present in `df` (and in `replaced`).
+
+    The rows are written once to a fresh `v-<version>` folder partitioned by `key`; the
+    table's manifest (key value → version) is then committed as a new version in which
+    only those key values point to the new folder. Other partitions are neither read
+    nor rewritten. Key values listed in `replaced` but absent from `df` end up empty.
+    """
+    spark = df.sparkSession
+    table_dir = table_dir.rstrip("/")
+    version = new_version()
+    df.write.mode("errorifexists").partitionBy(key).parquet(f"{table_dir}/v-{version}")
+    keys = df.select(key).distinct()
+    if replaced is not None:
+        keys = keys.unionByName(replaced.select(key)).distinct()
+    fresh = keys.select(F.col(key).cast("bigint").alias(key), F.lit(version).alias("version"))
+    held = read_current(spark, f"{table_dir}/{MANIFEST}")
+    if held is not None:
+        fresh = held.join(fresh.select(key), key, "left_anti").unionByName(fresh)
+    write_table(fresh, f"{table_dir}/{MANIFEST}")
+
+
+def read_partitioned(spark: SparkSession, table_dir: str, key: str) -> DataFrame | None:
+    """Current rows of a table written with `replace_partitions`, or None.
+
+    One scan per data version still referenced by the manifest (bounded by the number
+    of commits, not of partitions), each restricted to its key values.
+    """
+    table_dir = table_dir.rstrip("/")
+    manifest = read_current(spark, f"{table_dir}/{MANIFEST}")
+    if manifest is None:
+        return None
+    versions = [r["version"] for r in manifest.select("version").distinct().collect()]
+    parts = []
+    for v in sorted(versions):
+        owned = manifest.where(F.col("version") == v).select(key)
+        rows = spark.read.parquet(f"{table_dir}/v-{v}").withColumn(key, F.col(key).cast("bigint"))
+        parts.append(rows.join(owned, key, "left_semi"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/reefcast/{job}/{new_version()}"
