@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from reefcast.functions.dates import WEEK_DAYS
 from reefcast.operators import holt_winters as hw
 from reefcast.operators.series import BRANCH, DEFAULT_TRAIN_FRACTION, OK, select_branches, split_series, status_expr
-from reefcast.storage import materialize
+from reefcast.storage import materialize, spread_groups
 
 MODEL_FIELDS = (
     ("alpha", T.DoubleType()),
@@ -168,6 +168,7 @@ def fit_models(
         [T.StructField(f.name, f.dataType, True) for f in key_fields]
         + [T.StructField(name, dtype, True) for name, dtype in MODEL_FIELDS]
     )
+    train = spread_groups(train, keys)
     fitted = train.groupBy(*keys).applyInPandas(_fit_group(keys, fixed_params), schema=out_schema)
     return info.join(fitted, keys, "left")
 
@@ -238,12 +239,18 @@ def forecast(
     train_fraction: float = DEFAULT_TRAIN_FRACTION,
     fixed_params: tuple[float, float, float] | None = None,
     share: bool = True,
+    series_written: bool = False,
 ) -> Forecast:
     """Fit every branch's weekly series and build its forecast table.
 
-    The model table is checkpointed when `share` is set, so the Python fit runs once
-    even though the forecast table reads the models twice (in-sample and horizon rows).
+    With `share` set, the weekly series and then the model table are written once to
+    the checkpoint folder, so the ledger aggregation and the Python fit each run once
+    although the forecast table reads them several times (fit, in-sample rows,
+    horizon rows and their actuals). `series_written` says `filled` already is such a
+    written table.
     """
+    if share and not series_written:
+        filled = materialize(filled)
     split = split_series(filled, BRANCH, train_fraction)
     models = fit_models(split, series_config(branches, form), BRANCH, train_fraction, fixed_params)
     if share:
@@ -273,7 +280,7 @@ def pooled_forecast(
     through the same keyed job as the branch series.
     """
     key = "_series"
-    keyed = pooled.withColumn(key, F.lit(0))
+    keyed = materialize(pooled).withColumn(key, F.lit(0))
     split = split_series(keyed, [key], train_fraction)
     config = keyed.sparkSession.range(1).select(
         F.lit(0).alias(key),

@@ -9,11 +9,13 @@ failing the load. Every later job starts from the conformed ledger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reefcast.functions.dates import parse_sale_text, week_end, whole_days
-from reefcast.sources.scan import read_files
+from reefcast.sources.scan import read_files, read_files_for_join
 
 LEDGER_COLUMNS = (
     "branch_id",
@@ -34,17 +36,31 @@ ANALYSED_CATEGORIES = ("Ikan", "Aksesoris")
 
 BAD_DATE_TEXT = "bad_date_text"
 
+# Value columns of the ledger that the weekly profit series and the product table read.
+SERIES_COLUMNS = ("profit",)
+PRODUCT_COLUMNS = ("product_code", "product_name", "category", "revenue")
+
+
+# Columns every conformed row carries whatever the caller needs: its key and its date.
+_ROW_KEY = ("file_id", "sheet_row", "sale_ts", "sale_text")
+_VALUE_COLUMNS = ("product_code", "product_name", "category", "qty", "revenue", "profit")
+
 
-def _read_rows(branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+def _read_rows(
+    branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFrame, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Distinct rows of the read workbooks, tagged with the branch and the parsed date.
 
-    Rows equal in (file_id, sheet_row) are copies, so dropping duplicates on that key is
-    exact. It runs as a partial-then-final aggregate, so repeats collapse map-side
-    before the shuffle. The join to the read files lets AQE broadcast the file list
-    when it is small and fall back to a shuffle join when it is not.
+    Rows equal in (file_id, sheet_row) are copies, so removing rows equal in every
+    column is exact, also after projecting to the key and the value `columns` a caller
+    needs (None: all). `distinct` runs as a hash aggregate keyed by those columns,
+    partial then final, so repeats collapse map-side before the one shuffle of the
+    ledger, and only the needed columns are shuffled. The file list is broadcast when a
+    count proves it small, else joined by a shuffle.
     """
-    files = read_files(branches, workbooks)
-    rows = ledger_lines.join(files, "file_id").dropDuplicates(["file_id", "sheet_row"])
+    values = list(_VALUE_COLUMNS if columns is None else [c for c in _VALUE_COLUMNS if c in columns])
+    files = read_files_for_join(branches, workbooks)
+    rows = ledger_lines.select(*_ROW_KEY, *values).join(files, "file_id").distinct()
     parsed = parse_sale_text("sale_text")
     return rows.withColumn(
         "sale_time", F.coalesce(F.col("sale_ts"), parsed)
@@ -57,16 +73,22 @@ def _read_rows(branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFram
     )
 
 
-def conform_ledger(branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFrame) -> DataFrame:
+def conform_ledger(
+    branches: DataFrame,
+    workbooks: DataFrame,
+    ledger_lines: DataFrame,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Typed ledger of all branches: one row per sheet row of the read workbooks.
 
     `sale_time` is the cell's timestamp, else the parsed date text; `date_status` says
     which (`cell`, `text`) or that both were empty (`missing`). Rows whose date text
     does not parse are left out (see `quarantine_bad_rows`). Other columns are copied
-    unchanged.
+    unchanged. `columns` narrows the value columns to those a job reads.
     """
-    rows = _read_rows(branches, workbooks, ledger_lines)
-    return rows.where(F.col("date_status") != BAD_DATE_TEXT).select(*LEDGER_COLUMNS)
+    rows = _read_rows(branches, workbooks, ledger_lines, columns)
+    keep = [c for c in LEDGER_COLUMNS if c in rows.columns]
+    return rows.where(F.col("date_status") != BAD_DATE_TEXT).select(*keep)
 
 
 def quarantine_bad_rows(branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFrame) -> DataFrame:
@@ -74,7 +96,7 @@ def quarantine_bad_rows(branches: DataFrame, workbooks: DataFrame, ledger_lines:
 
     Together with `conform_ledger` these rows cover every distinct row exactly once.
     """
-    rows = _read_rows(branches, workbooks, ledger_lines)
+    rows = _read_rows(branches, workbooks, ledger_lines, columns=())
     return rows.where(F.col("date_status") == BAD_DATE_TEXT).select(
         "branch_id",
         "file_id",
@@ -89,20 +111,15 @@ def ledger_quality_report(branches: DataFrame, workbooks: DataFrame, ledger_line
 
     Counts over distinct rows: bad date text, missing dates and null profit, revenue,
     code, name and category. Workbooks without rows report zeros. Two aggregations,
-    both partial-then-final: rows per (file, sheet_row), then per file.
+    both partial-then-final: copies per distinct row, then per file.
     """
-    files = read_files(branches, workbooks)
-    per_row = ledger_lines.join(files.select("file_id"), "file_id").groupBy(
-        "file_id", "sheet_row"
-    ).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("sale_ts").alias("sale_ts"),
-        F.first("sale_text").alias("sale_text"),
-        F.first("profit").alias("profit"),
-        F.first("revenue").alias("revenue"),
-        F.first("product_code").alias("product_code"),
-        F.first("product_name").alias("product_name"),
-        F.first("category").alias("category"),
+    files = read_files_for_join(branches, workbooks)
+    # Copies are equal in every column, so grouping by all columns counts each distinct
+    # row's copies with a hash aggregate (partial then final).
+    per_row = (
+        ledger_lines.join(files.select("file_id"), "file_id")
+        .groupBy(*ledger_lines.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     parsed = parse_sale_text("sale_text")
     bad = F.col("sale_ts").isNull() & F.col("sale_text").isNotNull() & parsed.isNull()
@@ -133,7 +150,7 @@ def ledger_quality_report(branches: DataFrame, workbooks: DataFrame, ledger_line
         "null_name",
         "null_category",
     )
-    out = files.join(per_file, "file_id", "left").select(
+    out = read_files(branches, workbooks).join(per_file, "file_id", "left").select(
         "file_id",
         "branch_id",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],

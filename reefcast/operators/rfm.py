@@ -33,16 +33,15 @@ def product_rfm(ledger: DataFrame) -> DataFrame:
     code; monetary sums revenue with nulls ignored (0 when all are null). Names and
     categories compare exactly and nulls drop out.
     """
-    reference = ledger.groupBy("branch_id").agg(F.max("sale_time").alias("reference_time"))
-    per_product = (
-        ledger.where(F.col("product_name").isNotNull() & F.col("category").isNotNull())
-        .groupBy(*PRODUCT)
-        .agg(
-            F.max("sale_time").alias("last_sale"),
-            F.count("product_code").alias("frequency"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue_sum"),
-        )
+    # One aggregation of the ledger, null names and categories included, so that the
+    # branch's reference time can be taken over all of its rows from the result.
+    groups = ledger.groupBy(*PRODUCT).agg(
+        F.max("sale_time").alias("last_sale"),
+        F.count("product_code").alias("frequency"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue_sum"),
     )
+    reference = groups.groupBy("branch_id").agg(F.max("last_sale").alias("reference_time"))
+    per_product = groups.where(F.col("product_name").isNotNull() & F.col("category").isNotNull())
     return per_product.join(reference, "branch_id").select(
         *PRODUCT,
         whole_days("last_sale", "reference_time").cast("bigint").alias("recency"),

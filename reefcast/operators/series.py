@@ -75,42 +75,49 @@ def fill_weeks(weekly: DataFrame, keys: Sequence[str] = BRANCH) -> DataFrame:
     `p + (q - p) * i / g` from the nearest observed weeks before (p) and after (q),
     g weeks apart, i weeks after the earlier one, with `n_days` 0. Gaps are interior,
     so both neighbours exist.
+
+    One pass: each observed week looks ahead to the next observed week of its key
+    (one window partitioned by key) and emits itself plus the weeks of the gap between.
     """
     keys = list(keys)
-    bounds = weekly.groupBy(*keys).agg(
-        F.min("week_end").alias("first_week"), F.max("week_end").alias("last_week")
-    )
-    grid = bounds.select(
-        *keys,
-        F.explode(
-            F.sequence("first_week", "last_week", F.expr(f"INTERVAL {WEEK_DAYS} DAYS"))
-        ).alias("week_end"),
-    )
-    joined = grid.join(weekly, [*keys, "week_end"], "left")
-    observed = F.when(
-        F.col("value").isNotNull(), F.struct(F.col("week_end").alias("w"), F.col("value").alias("v"))
-    )
     w = _window(keys).orderBy("week_end")
-    before = F.last(observed, ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    after = F.first(observed, ignorenulls=True).over(
-        w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    filled = joined.withColumn("_before", before).withColumn("_after", after)
-    i = F.datediff("week_end", F.col("_before.w")).cast("double") / F.lit(float(WEEK_DAYS))
-    g = F.datediff(F.col("_after.w"), F.col("_before.w")).cast("double") / F.lit(float(WEEK_DAYS))
-    p = F.col("_before.v")
-    q = F.col("_after.v")
-    is_filled = F.col("n_days").isNull()
-    return filled.select(
+    paired = weekly.select(
         *keys,
         "week_end",
-        F.when(is_filled, p + (q - p) * i / g).otherwise(F.col("value")).alias("value"),
-        F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint").alias("n_days"),
-        is_filled.alias("is_filled"),
+        "value",
+        "n_days",
+        F.lead("week_end").over(w).alias("next_week"),
+        F.lead("value").over(w).alias("next_value"),
+    )
+    g = F.datediff("next_week", "week_end").cast("double") / F.lit(float(WEEK_DAYS))
+    gap_weeks = F.when(
+        F.datediff("next_week", "week_end") > WEEK_DAYS,
+        F.sequence(
+            F.date_add("week_end", WEEK_DAYS),
+            F.date_sub("next_week", WEEK_DAYS),
+            F.expr(f"INTERVAL {WEEK_DAYS} DAYS"),
+        ),
+    ).otherwise(F.array().cast("array<date>"))
+    observed = F.struct(
+        F.col("week_end").alias("week_end"),
+        F.col("value").alias("value"),
+        F.col("n_days").cast("bigint").alias("n_days"),
+        F.lit(False).alias("is_filled"),
     )
 
+    def filled(week: Column) -> Column:
+        i = F.datediff(week, F.col("week_end")).cast("double") / F.lit(float(WEEK_DAYS))
+        p, q = F.col("value"), F.col("next_value")
+        return F.struct(
+            week.alias("week_end"),
+            (p + (q - p) * i / g).alias("value"),
+            F.lit(0).cast("bigint").alias("n_days"),
+            F.lit(True).alias("is_filled"),
+        )
+
+    weeks = F.concat(F.array(observed), F.transform(gap_weeks, filled))
+    return paired.select(*keys, F.explode(weeks).alias("w")).select(*keys, "w.*")
+
 
 def weekly_series(ledger: DataFrame, keys: Sequence[str] = BRANCH) -> DataFrame:
     """Ledger → daily totals → weekly means → gap-free weekly series."""

@@ -27,20 +27,28 @@ from reefcast.plans import sales_page as SP
 from reefcast.sources import headers as H
 from reefcast.sources import scan as SC
 from reefcast.sources.tables import SalesTables, read_sales_tables
-from reefcast.storage import read_current, run_folder
+from reefcast.storage import materialize, read_current, run_folder
 
 
 def _tables(spark: SparkSession, folder: str) -> SalesTables:
     return read_sales_tables(spark, folder)
 
 
-def _ledger(spark: SparkSession, folder: str) -> tuple[SalesTables, DataFrame]:
+def _ledger(spark: SparkSession, folder: str, columns=None) -> tuple[SalesTables, DataFrame]:
     t = _tables(spark, folder)
-    return t, L.conform_ledger(t.branches, t.workbooks, t.ledger_lines)
+    return t, L.conform_ledger(t.branches, t.workbooks, t.ledger_lines, columns)
+
+
+def _series_ledger(spark: SparkSession, folder: str) -> tuple[SalesTables, DataFrame]:
+    return _ledger(spark, folder, L.SERIES_COLUMNS)
+
+
+def _product_ledger(spark: SparkSession, folder: str) -> tuple[SalesTables, DataFrame]:
+    return _ledger(spark, folder, L.PRODUCT_COLUMNS)
 
 
 def _filled(spark: SparkSession, folder: str) -> tuple[SalesTables, DataFrame]:
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _series_ledger(spark, folder)
     return t, S.weekly_series(ledger)
 
 
@@ -80,11 +88,11 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
-    return L.category_spellings(_ledger(spark, folder)[1])
+    return L.category_spellings(_ledger(spark, folder, ("product_name", "category"))[1])
 
 
 def late_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _ledger(spark, folder, ())
     return L.late_workbooks(t.workbooks, ledger)
 
 
@@ -92,11 +100,11 @@ def late_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return S.daily_totals(_ledger(spark, folder)[1])
+    return S.daily_totals(_series_ledger(spark, folder)[1])
 
 
 def weekly_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return S.weekly_mean(S.daily_totals(_ledger(spark, folder)[1]))
+    return S.weekly_mean(S.daily_totals(_series_ledger(spark, folder)[1]))
 
 
 def fill_weeks(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +129,7 @@ def combined_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
-    return S.pooled_weekly_series(_ledger(spark, folder)[1])
+    return S.pooled_weekly_series(_series_ledger(spark, folder)[1])
 
 
 # Forecasts.
@@ -129,7 +137,8 @@ def pooled_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def _forecast(spark: SparkSession, folder: str, form: fc.ModelForm = fc.ModelForm()) -> tuple[SalesTables, DataFrame, fc.Forecast]:
     t, filled = _filled(spark, folder)
-    return t, filled, fc.forecast(t.branches, filled, form)
+    filled = materialize(filled)
+    return t, filled, fc.forecast(t.branches, filled, form, series_written=True)
 
 
 def profit_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +160,7 @@ def hw_mul_add(spark: SparkSession, folder: str, period: int = 50, horizon: int
 
 
 def pooled_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    ledger = _ledger(spark, folder)[1]
+    ledger = _series_ledger(spark, folder)[1]
     return fc.pooled_forecast(S.pooled_weekly_series(ledger)).rows
 
 
@@ -196,7 +205,7 @@ def combined_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return R.product_rfm(_ledger(spark, folder)[1])
+    return R.product_rfm(_product_ledger(spark, folder)[1])
 
 
 def quintile_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +227,7 @@ def approx_rfm_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_product_count(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_product_count(_ledger(spark, folder)[1])
+    return R.approx_product_count(_product_ledger(spark, folder)[1])
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +239,7 @@ def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _page(spark: SparkSession, folder: str) -> PP.ProductPage:
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _product_ledger(spark, folder)
     return PP.build_product_page(t.branches, ledger)
 
 
@@ -280,7 +289,7 @@ def segment_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_dashboard_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The sales page KPI rows without writing tables."""
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _series_ledger(spark, folder)
     page = SP.build_sales_page(t.branches, ledger)
     return SP.dashboard_rows(page, True, t.branches.count())
 
@@ -303,14 +312,14 @@ def upsert_workbook_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _series_ledger(spark, folder)
     out = run_folder(spark, "sales_dashboard")
     SP.sales_dashboard(t.branches, ledger, out_dir=out)
     return read_current(spark, f"{out}/kpis")
 
 
 def segment_products(spark: SparkSession, folder: str) -> DataFrame:
-    t, ledger = _ledger(spark, folder)
+    t, ledger = _product_ledger(spark, folder)
     out = run_folder(spark, "segment_products")
     PP.segment_products(t.branches, ledger, out_dir=out)
     table = read_current(spark, f"{out}/segments").withColumn("branch_id", F.col("branch_id").cast("bigint"))

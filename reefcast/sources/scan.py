@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reefcast.storage import broadcast_if_small
+
 # Status values, in the order the rules apply.
 SKIPPED_SUBFOLDER = "skipped_subfolder"
 SKIPPED_NAME = "skipped_name"
@@ -77,6 +79,16 @@ def read_files(branches: DataFrame, workbooks: DataFrame) -> DataFrame:
     return scan.where(F.col("status") == READ).select("file_id", "branch_id")
 
 
+def read_files_for_join(branches: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """`read_files`, broadcast to the ledger scan when a count proves the list small.
+
+    The file list has one row per workbook, so it is tiny next to the ledger; when it
+    is not, the join falls back to a shuffle on file_id, which the ledger's duplicate
+    removal then reuses.
+    """
+    return broadcast_if_small(read_files(branches, workbooks), bound=workbooks.select("file_id"))
+
+
 def branches_without_reads(branches: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Branches of the registry with no file in status read, for the scan report."""
     return branches.select("branch_id", "branch_name", "folder").join(

@@ -35,14 +35,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the reliable checkpoint folder and cut its lineage.
+    """Compute `df` once, write it under the shared checkpoint folder and read it back.
 
-    Used for small results that several outputs share (fitted models, cluster
-    assignments), so that the Python fit behind them runs once per job and a lost
-    executor does not force it to run again.
+    Used for results that several outputs share (fitted models, cluster assignments),
+    so the Python fit behind them runs once per job, its lineage is cut, and a lost
+    executor re-reads the written table instead of fitting again. A plain RDD
+    checkpoint would compute the plan twice (once for the action, once to write).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = f"{checkpoint_root(spark)}/reefcast/materialized/{new_version()}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -169,3 +172,37 @@ def read_partitioned(spark: SparkSession, table_dir: str, key: str) -> DataFrame
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reefcast/{job}/{new_version()}"
+
+
+# Largest number of rows a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """`df` marked for broadcast when a count proves it has at most `max_rows` rows.
+
+    `bound` is a cheaper frame with at least as many rows as `df` (the input it was
+    filtered from), counted instead. Beyond the bound the frame is returned unchanged
+    and the join shuffles both sides (or AQE picks a strategy from runtime sizes). Use
+    for per-file or per-branch tables whose size grows with the data but stays far
+    below the ledger's.
+    """
+    n = (bound if bound is not None else df).limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_groups(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+    """Range-partition `df` by `keys` so that per-group Python work runs in parallel.
+
+    Grouped kernels (model fits, clusterings) cost far more per row than the shuffle
+    that feeds them, and the input is small, so adaptive execution would otherwise
+    coalesce it into a few tasks holding many groups each. The partition count is the
+    number of groups, capped at the session's parallelism; a repartition with an
+    explicit count is not coalesced, and the following group-by reuses it.
+    """
+    spark = df.sparkSession
+    groups = df.select(*keys).distinct().count()
+    cap = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionByRange(max(1, min(groups, cap)), *keys)
