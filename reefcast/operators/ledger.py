@@ -49,18 +49,20 @@ _VALUE_COLUMNS = ("product_code", "product_name", "category", "qty", "revenue",
 def _read_rows(
     branches: DataFrame, workbooks: DataFrame, ledger_lines: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Distinct rows of the read workbooks, tagged with the branch and the parsed date.
+    return rows_of_files(read_files_for_join(branches, workbooks), ledger_lines, columns)
+
+
+def rows_of_files(files: DataFrame, ledger_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows of the given (file_id, branch_id) files, with the parsed date.
 
     Rows equal in (file_id, sheet_row) are copies, so removing rows equal in every
     column is exact, also after projecting to the key and the value `columns` a caller
     needs (None: all). `distinct` runs as a hash aggregate keyed by those columns,
     partial then final, so repeats collapse map-side before the one shuffle of the
-    ledger, and only the needed columns are shuffled. The file list is broadcast when a
-    count proves it small, else joined by a shuffle.
+    ledger, and only the needed columns are shuffled. `files` may carry a broadcast hint.
     """
     values = list(_VALUE_COLUMNS if columns is None else [c for c in _VALUE_COLUMNS if c in columns])
-    files = read_files_for_join(branches, workbooks)
-    rows = ledger_lines.select(*_ROW_KEY, *values).join(files, "file_id").distinct()
+    rows = ledger_lines.select(*_ROW_KEY, *values).join(files.select("file_id", "branch_id"), "file_id").distinct()
     parsed = parse_sale_text("sale_text")
     return rows.withColumn(
         "sale_time", F.coalesce(F.col("sale_ts"), parsed)
@@ -86,7 +88,11 @@ def conform_ledger(
     does not parse are left out (see `quarantine_bad_rows`). Other columns are copied
     unchanged. `columns` narrows the value columns to those a job reads.
     """
-    rows = _read_rows(branches, workbooks, ledger_lines, columns)
+    return conformed(_read_rows(branches, workbooks, ledger_lines, columns))
+
+
+def conformed(rows: DataFrame) -> DataFrame:
+    """Rows with a usable date, in the ledger's columns (see `rows_of_files`)."""
     keep = [c for c in LEDGER_COLUMNS if c in rows.columns]
     return rows.where(F.col("date_status") != BAD_DATE_TEXT).select(*keep)
 

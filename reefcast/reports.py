@@ -308,7 +308,10 @@ def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_workbook_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return IN.upsert_workbook_versions(_tables(spark, folder), run_folder(spark, "upsert_workbook_versions"))
+    """Replays the whole listing one load year at a time; any batch size gives the same table."""
+    return IN.upsert_workbook_versions(
+        _tables(spark, folder), run_folder(spark, "upsert_workbook_versions"), period="year"
+    )
 
 
 def sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:

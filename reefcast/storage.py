@@ -126,20 +126,23 @@ MANIFEST = "manifest"
 
 
 def replace_partitions(df: DataFrame, table_dir: str, key: str, replaced: DataFrame | None = None) -> None:
-    """Replace the partitions of the key values present in `df` (and in `replaced`).
+    """Replace the partitions of the key values in `replaced` (None: those present in `df`).
 
     The rows are written once to a fresh `v-<version>` folder partitioned by `key`; the
     table's manifest (key value → version) is then committed as a new version in which
     only those key values point to the new folder. Other partitions are neither read
-    nor rewritten. Key values listed in `replaced` but absent from `df` end up empty.
+    nor rewritten. Key values listed in `replaced` but absent from `df` end up empty;
+    `df` must hold no key value outside `replaced`. Naming the keys spares a second
+    evaluation of `df` just to find them.
     """
     spark = df.sparkSession
     table_dir = table_dir.rstrip("/")
     version = new_version()
     df.write.mode("errorifexists").partitionBy(key).parquet(f"{table_dir}/v-{version}")
-    keys = df.select(key).distinct()
     if replaced is not None:
-        keys = keys.unionByName(replaced.select(key)).distinct()
+        keys = replaced.select(key).distinct()
+    else:
+        keys = spark.read.parquet(f"{table_dir}/v-{version}").select(key).distinct()
     fresh = keys.select(F.col(key).cast("bigint").alias(key), F.lit(version).alias("version"))
     held = read_current(spark, f"{table_dir}/{MANIFEST}")
     if held is not None:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reefcast.operators import rfm as R
 from reefcast.operators import series as S
 from reefcast.plans.ingest import apply_workbook_batch, current_ledger
-from reefcast.storage import read_current, write_table
+from reefcast.storage import read_partitioned, replace_partitions
 
 WORKBOOK_SCHEMA = T.StructType(
     [
@@ -41,22 +41,14 @@ WEEKLY_TABLE = "weekly_profit"
 RFM_TABLE = "product_rfm"
 
 
-def _replace_branches(spark: SparkSession, table_dir: str, fresh: DataFrame, touched: DataFrame) -> None:
-    """New version of a per-branch table: other branches kept, touched branches replaced."""
-    held = read_current(spark, table_dir)
-    if held is not None:
-        held = held.withColumn("branch_id", F.col("branch_id").cast("bigint"))
-        fresh = held.join(touched, "branch_id", "left_anti").unionByName(fresh)
-    write_table(fresh, table_dir, partition_by=("branch_id",))
-
-
 def refresh_derived(spark: SparkSession, table_dir: str, touched: DataFrame) -> None:
-    """Recompute the weekly means and product RFM rows of the touched branches."""
+    """Recompute the weekly means and product RFM rows of the touched branches and
+    replace just their partitions."""
     root = table_dir.rstrip("/")
     ledger = current_ledger(spark, root).join(touched, "branch_id", "left_semi")
     weekly = S.weekly_mean(S.daily_totals(ledger))
-    _replace_branches(spark, f"{root}/{WEEKLY_TABLE}", weekly, touched)
-    _replace_branches(spark, f"{root}/{RFM_TABLE}", R.product_rfm(ledger), touched)
+    replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched)
+    replace_partitions(R.product_rfm(ledger), f"{root}/{RFM_TABLE}", "branch_id", replaced=touched)
 
 
 def start_ledger_stream(
@@ -93,13 +85,13 @@ def start_ledger_stream(
 
 def weekly_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stream's weekly table: (branch_id, week_end, value, n_days)."""
-    df = read_current(spark, f"{table_dir.rstrip('/')}/{WEEKLY_TABLE}")
+    df = read_partitioned(spark, f"{table_dir.rstrip('/')}/{WEEKLY_TABLE}", "branch_id")
     return df.select(F.col("branch_id").cast("bigint").alias("branch_id"), "week_end", "value", "n_days")
 
 
 def rfm_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stream's product table: (branch_id, category, product_name, recency, frequency, monetary)."""
-    df = read_current(spark, f"{table_dir.rstrip('/')}/{RFM_TABLE}")
+    df = read_partitioned(spark, f"{table_dir.rstrip('/')}/{RFM_TABLE}", "branch_id")
     return df.select(
         F.col("branch_id").cast("bigint").alias("branch_id"),
         "category", "product_name", "recency", "frequency", "monetary",
