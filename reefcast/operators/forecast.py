@@ -297,3 +297,24 @@ def pooled_forecast(
 def branch_forecast_rows(fc: Forecast, branches: Iterable[int] | None = None) -> DataFrame:
     """Forecast rows of the chosen branches in the published column order."""
     return select_branches(fc.rows, branches).select("branch_id", *FORECAST_COLUMNS)
+
+
+def holdout_accuracy(forecast_rows: DataFrame) -> DataFrame:
+    """Per branch: how far the holdout forecast lands from the held-out weeks.
+
+    Over holdout rows with both an actual and a prediction: `weeks`, mean absolute error
+    `mae`, root mean squared error `rmse`, mean absolute percentage error `mape` over
+    weeks whose actual is not 0 (null when there are none) and mean signed error `bias`
+    (prediction minus actual). Branches that could not be fitted have no row.
+    """
+    rows = forecast_rows.where(
+        (F.col("part") == "holdout") & F.col("actual").isNotNull() & F.col("predicted").isNotNull()
+    )
+    err = F.col("predicted") - F.col("actual")
+    return rows.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("weeks"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        (F.avg(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))) * 100.0).alias("mape"),
+        F.avg(err).alias("bias"),
+    )

@@ -333,3 +333,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "refresh_all")
     RF.refresh_all(_tables(spark, folder), out)
     return read_current(spark, f"{out}/summary")
+
+
+def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.holdout_accuracy(profit_forecast(spark, folder))

@@ -113,3 +113,24 @@ def test_fixed_parameters_run_from_the_two_season_start(spark):
     train = sorted((r for r in result.rows.collect() if r["part"] == "train"), key=lambda r: r["step"])
     want = hw.fixed(y[:36], 13, "add", "mul", 0.5, 0.1, 0.1)
     assert [r["predicted"] for r in train] == pytest.approx(list(want.fitted), rel=1e-12)
+
+
+def test_holdout_accuracy_against_brute_force(spark):
+    rows = [
+        (1, "holdout", 1, dt.date(2024, 1, 7), 100.0, 110.0, "ok"),
+        (1, "holdout", 2, dt.date(2024, 1, 14), 0.0, 5.0, "ok"),
+        (1, "holdout", 3, dt.date(2024, 1, 21), 50.0, 40.0, "ok"),
+        (1, "holdout", 4, dt.date(2024, 1, 28), None, 40.0, "ok"),
+        (1, "train", 1, dt.date(2023, 12, 31), 10.0, 99.0, "ok"),
+        (2, "holdout", 1, dt.date(2024, 1, 7), 10.0, None, "too_short"),
+    ]
+    df = spark.createDataFrame(
+        rows, "branch_id bigint, part string, step int, week_end date, actual double, predicted double, status string"
+    )
+    (got,) = fc.holdout_accuracy(df).collect()
+    errs = np.array([10.0, 5.0, -10.0])
+    assert got["branch_id"] == 1 and got["weeks"] == 3
+    assert got["mae"] == pytest.approx(np.abs(errs).mean())
+    assert got["rmse"] == pytest.approx(np.sqrt((errs**2).mean()))
+    assert got["mape"] == pytest.approx((10 / 100 + 10 / 50) / 2 * 100)
+    assert got["bias"] == pytest.approx(errs.mean())
