@@ -8,9 +8,9 @@ table, never on the ledger.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reefcast.functions.bands import band, band_label, LABELS
@@ -65,18 +65,76 @@ def _long(rfm: DataFrame) -> DataFrame:
     return rfm.select(*PRODUCT, stacked.alias("s")).select(*PRODUCT, "s.measure", "s.v")
 
 
+def exact_quantiles(
+    long: DataFrame, keys: Sequence[str], probs: Sequence[float] = QUINTILES, buckets: int = 256
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of `v` per `keys`, without one-group buffers.
+
+    For n sorted values and p, the edge is x_j + (h − j)(x_{j+1} − x_j) with
+    h = 1 + (n − 1)p and j = floor(h). The x_j are found by distributed selection: a
+    mergeable sketch (`percentile_approx`) gives each group about `buckets` value
+    ranges; counting values per range and a running sum over the ranges (a few hundred
+    rows per group) locate the ranges holding the wanted ranks; only those ranges are
+    ranked exactly, each in its own window partition. No task ever holds more than one
+    range of one group, however large the group. Returns keys and `q` (array over probs).
+    """
+    keys = list(keys)
+    cuts = [i / buckets for i in range(1, buckets)]
+    sketch = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", cuts, 10 * buckets).alias("cuts"),
+    )
+    tagged = long.join(sketch.select(*keys, "cuts"), keys).select(
+        *keys, "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("bucket")
+    )
+    per_bucket = tagged.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    before = F.sum("cnt").over(
+        Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    per_bucket = per_bucket.withColumn("before", F.coalesce(before, F.lit(0)))
+
+    # Ranks needed per group: j and j + 1 for every p, clipped to n.
+    h = [F.lit(1.0) + (F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    wanted = sketch.select(
+        *keys,
+        "n",
+        F.array(*h).alias("h"),
+        F.explode(
+            F.array_distinct(
+                F.array(*[F.least(F.floor(x) + d, F.col("n")).cast("bigint") for x in h for d in (0, 1)])
+            )
+        ).alias("rank"),
+    )
+    located = wanted.join(per_bucket, keys).where(
+        (F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("cnt"))
+    ).select(*keys, "bucket", "before", "rank")
+    inside = tagged.join(located.select(*keys, "bucket", "before").distinct(), [*keys, "bucket"])
+    ranked = inside.withColumn(
+        "rank", F.col("before") + F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy("v"))
+    )
+    picked = ranked.join(located.select(*keys, "rank"), [*keys, "rank"]).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("x")
+    )
+    out = sketch.select(*keys, "n", F.array(*h).alias("h")).join(picked, keys)
+
+    def edge(i: int) -> Column:
+        hh = F.col("h")[i]
+        j = F.floor(hh).cast("bigint")
+        lo = F.element_at("x", j)
+        hi = F.element_at("x", F.least(j + 1, F.col("n")))
+        return lo + (hh - j) * (hi - lo)
+
+    return out.select(*keys, F.array(*[edge(i) for i in range(len(probs))]).alias("q"))
+
+
 def quintile_edges(rfm: DataFrame, categories: Iterable[str] | None = ANALYSED_CATEGORIES) -> DataFrame:
     """Exact, linearly interpolated 20/40/60/80 % points of each measure per group.
 
-    Uses Spark's exact `percentile` aggregate on the per-product table: it keeps one
-    count per distinct value of a group and merges partial buffers, so memory follows
-    the number of distinct values of one group, not the ledger. For groups too large
-    for that, see `approx_quintile_edges`.
+    Computed by distributed selection (`exact_quantiles`), so a group of any size is
+    spread over many tasks; `approx_quintile_edges` is the cheaper sketch-only answer.
     """
     long = _long(analysed(rfm, categories)).where(F.col("v").isNotNull())
-    edges = long.groupBy(*GROUP, "measure").agg(
-        F.percentile("v", F.array(*[F.lit(p) for p in QUINTILES])).alias("q")
-    )
+    edges = exact_quantiles(long, [*GROUP, "measure"])
     return edges.select(*GROUP, "measure", *[F.col("q")[i].alias(f"q{i + 1}") for i in range(4)])
 
 
