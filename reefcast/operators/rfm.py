@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reefcast.functions.bands import band, band_label, LABELS
 from reefcast.functions.dates import whole_days
 from reefcast.operators.ledger import ANALYSED_CATEGORIES
+from reefcast.storage import materialize
 
 GROUP = ("branch_id", "category")
 PRODUCT = ("branch_id", "category", "product_name")
@@ -79,6 +80,8 @@ def exact_quantiles(
     range of one group, however large the group. Returns keys and `q` (array over probs).
     """
     keys = list(keys)
+    # The input is read four times below; write it once so its lineage runs once.
+    long = materialize(long.select(*keys, "v"))
     cuts = [i / buckets for i in range(1, buckets)]
     sketch = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),

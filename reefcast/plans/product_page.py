@@ -56,6 +56,8 @@ def build_product_page(
     if share:
         rfm = materialize(rfm)
     edges = R.quintile_edges(rfm, categories)
+    if share:
+        edges = materialize(edges)
     bands = R.rfm_bands(rfm, edges, categories)
     summary = R.category_summary(rfm, categories)
     z = R.standardize_rfm(rfm, categories)
