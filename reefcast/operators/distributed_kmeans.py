@@ -1,0 +1,124 @@
+"""K-means for product groups too large for one task, as Spark jobs.
+
+A group whose distinct points exceed a bound is not handed to one Python task. Its
+points are summarised on a grid (cell means weighted by their counts, one partial-then-
+final aggregation; every point counts, none is dropped), the summary seeds the centres
+with the same weighted k-means++ kernel, and Lloyd iterations then run over all points
+in Spark: each point takes its nearest centre (a join to the small centre table and a
+column expression over the centre array), and centres are re-averaged with a grouped
+aggregate. Iterations stop when no centre moves, so every point ends nearest its own
+cluster's mean. Many (group, k) pairs run together in each iteration.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reefcast.operators import kmeans as km
+from reefcast.storage import broadcast_if_small, materialize
+
+Z = ("z_recency", "z_frequency", "z_monetary")
+MAX_ITER = 100
+# Grid cell size, in standard deviations, of the weighted summary that seeds the centres.
+SUMMARY_CELL = 0.25
+
+
+def _seeds(points: DataFrame, ks: DataFrame, keys: list[str], seed: int) -> DataFrame:
+    """(keys, k, centres array<array<double>>) from k-means++ on the grid summary."""
+    cell = [F.floor(F.col(c) / SUMMARY_CELL).alias(f"_g{i}") for i, c in enumerate(Z)]
+    summary = points.groupBy(*keys, *cell).agg(
+        F.count(F.lit(1)).cast("double").alias("w"), *[F.avg(c).alias(c) for c in Z]
+    )
+    wanted = ks.groupBy(*keys).agg(F.collect_set("k").alias("ks"))
+    rows = summary.join(wanted, keys).select(*keys, "w", *Z, "ks")
+
+    def seed_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf[list(Z)].to_numpy(dtype=float)
+        w = pdf["w"].to_numpy(dtype=float)
+        out = []
+        for k in sorted(int(v) for v in pdf["ks"].iloc[0]):
+            _, centres, _ = km.weighted_kmeans(x, w, k, seed)
+            out.append({**{c: pdf[c].iloc[0] for c in keys}, "k": k, "centres": centres.tolist()})
+        return pd.DataFrame(out)
+
+    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema.fields if f.name in keys)
+    schema = f"{key_schema}, k int, centres array<array<double>>"
+    return rows.groupBy(*keys).applyInPandas(seed_group, schema=schema)
+
+
+def _nearest(centres: Column) -> Column:
+    """Index of the nearest centre (first on ties) for the row's z-scores."""
+    def dist(c: Column) -> Column:
+        return sum((c[i] - F.col(z)) * (c[i] - F.col(z)) for i, z in enumerate(Z))
+
+    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("best"), F.lit(0).alias("i"))
+    found = F.aggregate(
+        centres,
+        start,
+        lambda acc, c: F.struct(
+            F.when(dist(c) < acc["d"], dist(c)).otherwise(acc["d"]).alias("d"),
+            F.when(dist(c) < acc["d"], acc["i"]).otherwise(acc["best"]).alias("best"),
+            (acc["i"] + 1).alias("i"),
+        ),
+    )
+    return found["best"]
+
+
+def lloyd(points: DataFrame, ks: DataFrame, keys: list[str], seed: int = km.DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Cluster every (keys, k) pair of `ks` over `points` (keys, product_name, z columns).
+
+    Returns (assignments: keys, k, product_name, cluster; costs: keys, k, cost), cluster
+    ids ordered by ascending centre.
+    """
+    points = materialize(points.select(*keys, "product_name", *Z))
+    centres = materialize(_seeds(points, ks, keys, seed))
+    pk = points.join(ks.select(*keys, "k"), keys)
+    for _ in range(MAX_ITER):
+        table = broadcast_if_small(centres)
+        assigned = pk.join(table, [*keys, "k"]).withColumn("cluster", _nearest(F.col("centres")))
+        means = assigned.groupBy(*keys, "k", "cluster").agg(*[F.avg(c).alias(c) for c in Z])
+        # Keep an emptied cluster's centre so every index stays defined.
+        moved = (
+            centres.select(*keys, "k", F.posexplode("centres").alias("cluster", "old"))
+            .join(means, [*keys, "k", "cluster"], "left")
+            .select(
+                *keys, "k", "cluster",
+                F.when(F.col(Z[0]).isNull(), F.col("old")).otherwise(F.array(*[F.col(c) for c in Z])).alias("c"),
+                "old",
+            )
+        )
+        fresh = materialize(
+            moved.groupBy(*keys, "k").agg(
+                F.transform(F.array_sort(F.collect_list(F.struct("cluster", "c"))), lambda e: e["c"]).alias("centres"),
+                F.count_if(F.col("c") != F.col("old")).alias("changed"),
+            )
+        )
+        done = fresh.agg(F.sum("changed")).first()[0] == 0
+        centres = fresh.select(*keys, "k", "centres")
+        if done:
+            break
+    # Number clusters by ascending centre.
+    order = F.transform(
+        F.array_sort(F.transform(F.col("centres"), lambda c, i: F.struct(c.alias("c"), i.alias("i")))),
+        lambda e: e["i"],
+    )
+    ranked = centres.select(*keys, "k", "centres", order.alias("order"))
+    final = pk.join(broadcast_if_small(ranked), [*keys, "k"]).withColumn("raw", _nearest(F.col("centres")))
+    final = final.withColumn(
+        "cluster", (F.array_position(F.col("order"), F.col("raw")) - 1).cast("int")
+    ).withColumn(
+        "sq", sum((F.col("centres")[F.col("raw")][i] - F.col(z)) ** 2 for i, z in enumerate(Z))
+    )
+    final = materialize(final.select(*keys, "k", "product_name", "cluster", "sq"))
+    costs = final.groupBy(*keys, "k").agg(F.sum("sq").alias("cost"))
+    return final.select(*keys, "k", "product_name", "cluster"), costs
+
+
+def first_cost(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact cost at k = 1: squared distances to the group mean."""
+    means = points.groupBy(*keys).agg(*[F.avg(c).alias(f"m_{c}") for c in Z])
+    sq = sum((F.col(c) - F.col(f"m_{c}")) ** 2 for c in Z)
+    return points.join(means, keys).groupBy(*keys).agg(F.sum(sq).alias("cost"))
+

@@ -165,3 +165,31 @@ def test_shared_legends_merge_in_shares_and_resolve_to_highest_cluster(spark):
     assert shares["same"][0] == 2 and shares["same"][1] == 6 and shares["same"][2] == pytest.approx(200 / 3)
     resolved = {r["legend"]: (r["cluster"], r["shadowed"]) for r in sg.legend_to_cluster(legends).collect()}
     assert resolved == {"same": (2, 1), "other": (1, 0)}
+
+
+def test_large_groups_take_the_distributed_path_with_the_same_result(spark):
+    rfm = _nine(spark)
+    z = R.standardize_rfm(rfm)
+    in_task = {r["k"]: r["cost"] for r in cl.cost_curve(z).collect()}
+    spread = {r["k"]: r["cost"] for r in cl.cost_curve(z, max_task_points=3).collect()}
+    assert sorted(spread) == list(range(1, 10))
+    assert spread[1] == pytest.approx(27.0)
+    assert spread[3] == pytest.approx(in_task[3], rel=1e-9)
+    assigned = {r["product_name"]: (r["cluster"], r["cost"]) for r in cl.kmeans_assign(z, 3, max_task_points=3).collect()}
+    assert [assigned[f"p{i}"][0] for i in range(9)] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    assert assigned["p0"][1] == pytest.approx(0.355453, abs=1e-6)
+
+
+def test_distributed_assignment_is_a_fixed_point(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(c, 0.3, size=(40, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 4, 2), (5, 5, 5))])
+    rows = [(1, "Ikan", f"p{i}", float(a), float(b), float(c)) for i, (a, b, c) in enumerate(pts)]
+    z = spark.createDataFrame(rows, "branch_id bigint, category string, product_name string, z_recency double, z_frequency double, z_monetary double")
+    got = cl.kmeans_assign(z, 4, max_task_points=10).toPandas().sort_values("product_name", key=lambda s: s.str[1:].astype(int))
+    labels = got["cluster"].to_numpy()
+    x = got[["z_recency", "z_frequency", "z_monetary"]].to_numpy()
+    centres = np.array([x[labels == j].mean(axis=0) for j in range(4)])
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (d[np.arange(len(x)), labels] <= d.min(axis=1) + 1e-9).all()
+    assert len(set(labels)) == 4
+    assert got["cost"].iloc[0] == pytest.approx(float(d[np.arange(len(x)), labels].sum()), rel=1e-9)
