@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reefcast.operators import clustering as cl
 from reefcast.operators import forecast as fc
+from reefcast.operators.forecast_sql import FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA
 from reefcast.operators import holt_winters as hw
 from reefcast.operators import kpis as K
 from reefcast.operators import ledger as L
@@ -165,7 +166,11 @@ def pooled_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holt_winters_fixed(
-    spark: SparkSession, folder: str, alpha: float = 0.5, beta: float = 0.1, gamma: float = 0.1
+    spark: SparkSession,
+    folder: str,
+    alpha: float = FIXED_ALPHA,
+    beta: float = FIXED_BETA,
+    gamma: float = FIXED_GAMMA,
 ) -> DataFrame:
     t, filled = _filled(spark, folder)
     result = fc.forecast(t.branches, filled, fixed_params=(alpha, beta, gamma))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reefcast import reports
-from reefcast.operators import ledger_sql, rfm_sql, series_sql
+from reefcast.operators import forecast_sql, ledger_sql, rfm_sql, series_sql
 from reefcast.sources import headers_sql, scan_sql
 
 from compare import assert_same_rows
@@ -33,6 +33,7 @@ CASES = {
     "rfm_bands": rfm_sql.RFM_BANDS_SQL,
     "category_summary": rfm_sql.CATEGORY_SUMMARY_SQL,
     "standardize_rfm": rfm_sql.STANDARDIZE_RFM_SQL,
+    "holt_winters_fixed": forecast_sql.HOLT_WINTERS_FIXED_SQL,
 }
 
 
