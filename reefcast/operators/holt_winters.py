@@ -19,10 +19,11 @@ the ((h − 1) mod m)-th of the last m seasonal terms, oldest first.
 
 The fit minimises the sum of squared one-step errors over α, β, γ and the initial
 level and trend, subject to 0 ≤ β ≤ α ≤ 1 and 0 ≤ γ ≤ 1 − α: a coarse grid over the
-smoothing parameters, evaluated for all grid points at once, then a shrinking
-pattern search around the best point, then coordinate steps on the initial seasonal
-terms. Every candidate runs the same recurrence, so the reported SSE and final state
-are exactly what the reported parameters and start give.
+smoothing parameters, evaluated for all grid points at once, then cycles of a
+shrinking pattern search around the best point and sweeps over the initial seasonal
+terms, each sweep evaluating every single-term move in one vectorised run. Every
+candidate runs the same recurrence, so the reported SSE and final state are exactly
+what the reported parameters and start give.
 """
 
 from __future__ import annotations
@@ -151,6 +152,55 @@ def _clean(sse: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(sse), sse, np.inf)
 
 
+def _pattern_search(y, m, trend, season, theta, season0, best_sse, steps, rounds):
+    """Shrinking pattern search over (α, β, γ, level, trend), all neighbours at once."""
+    offsets = np.array(np.meshgrid(*[np.array([-1.0, 0.0, 1.0])] * 5, indexing="ij")).reshape(5, -1).T
+    for _ in range(rounds):
+        cand = theta + offsets * steps
+        ca, cb, cg = _project(cand[:, 0], cand[:, 1], cand[:, 2])
+        sse = _clean(run(y, m, trend, season, ca, cb, cg, cand[:, 3], cand[:, 4], season0)[0])
+        i = int(np.argmin(sse))
+        if sse[i] < best_sse:
+            best_sse = float(sse[i])
+            theta = np.array([ca[i], cb[i], cg[i], cand[i, 3], cand[i, 4]])
+        else:
+            steps = steps / 2.0
+            if np.all(steps[:3] < 1e-6):
+                break
+    return theta, best_sse, steps
+
+
+def _season_sweeps(y, m, trend, season, theta, season0, best_sse, span, sweeps):
+    """Moves of the seasonal start: every single-term move is evaluated in one run; the
+    best per term are then tried together, and the better of that joint move and the
+    best single move is kept. The move size halves when nothing improves."""
+    deltas = np.array([-2.0, -1.0, -0.5, 0.5, 1.0, 2.0])
+    d = deltas.size
+    rows = np.arange(m * d)
+    term = np.repeat(np.arange(m), d)
+    for _ in range(sweeps):
+        step = deltas * span
+        cand = np.repeat(season0[None, :], m * d, axis=0)
+        cand[rows, term] += np.tile(step, m)
+        sse = _clean(run(y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], cand)[0])
+        per_term = sse.reshape(m, d)
+        best_move = per_term.argmin(axis=1)
+        gains = per_term[np.arange(m), best_move] < best_sse
+        joint = season0.copy()
+        joint[gains] += step[best_move[gains]]
+        joint_sse = _clean(run(y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], joint)[0])[0]
+        i = int(np.argmin(sse))
+        if joint_sse < min(best_sse, sse[i]):
+            season0, best_sse = joint, float(joint_sse)
+        elif sse[i] < best_sse:
+            season0, best_sse = cand[i].copy(), float(sse[i])
+        else:
+            span /= 2.0
+            if span < 1e-9:
+                break
+    return season0, best_sse, span
+
+
 def fit(
     y: np.ndarray,
     m: int,
@@ -158,7 +208,8 @@ def fit(
     season: str,
     grid_step: float = 0.05,
     search_rounds: int = 40,
-    season_rounds: int = 2,
+    cycles: int = 2,
+    season_sweeps: int = 12,
 ) -> HoltWintersFit:
     """Least-squares Holt-Winters fit of one series (see the module docstring)."""
     y = np.asarray(y, dtype=float)
@@ -175,41 +226,17 @@ def fit(
     best_sse = float(sse[best])
     season0 = np.asarray(s0, dtype=float).copy()
 
-    # 2. Pattern search over (α, β, γ, level, trend), all neighbours evaluated at once.
+    # 2. Alternate a pattern search over (α, β, γ, level, trend) with moves of the
+    #    seasonal start.
     scale_l = max(abs(l0), 1e-9)
     scale_b = max(abs(b0), 1e-9) if trend == MUL else max(abs(b0), scale_l * 1e-3)
     steps = np.array([grid_step, grid_step, grid_step, 0.05 * scale_l, 0.05 * scale_b])
-    offsets = np.array(np.meshgrid(*[np.array([-1.0, 0.0, 1.0])] * 5, indexing="ij")).reshape(5, -1).T
-    for _ in range(search_rounds):
-        cand = theta + offsets * steps
-        ca, cb, cg = _project(cand[:, 0], cand[:, 1], cand[:, 2])
-        sse = _clean(run(y, m, trend, season, ca, cb, cg, cand[:, 3], cand[:, 4], season0)[0])
-        i = int(np.argmin(sse))
-        if sse[i] < best_sse:
-            best_sse = float(sse[i])
-            theta = np.array([ca[i], cb[i], cg[i], cand[i, 3], cand[i, 4]])
-        else:
-            steps = steps / 2.0
-            if np.all(steps[:3] < 1e-6):
-                break
-
-    # 3. Coordinate steps on each initial seasonal term.
-    span = float(np.std(season0)) if season == ADD else 0.05
+    span = float(np.std(season0)) * 0.2 if season == ADD else 0.01
     span = span if span > 0 else max(abs(l0), 1.0) * 0.01
-    deltas = np.array([-2.0, -1.0, -0.5, -0.25, 0.0, 0.25, 0.5, 1.0, 2.0]) * span * 0.2
-    for _ in range(season_rounds):
-        improved = False
-        for j in range(m):
-            cand = np.broadcast_to(season0, (deltas.size, m)).copy()
-            cand[:, j] = season0[j] + deltas
-            sse = _clean(run(y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], cand)[0])
-            i = int(np.argmin(sse))
-            if sse[i] < best_sse:
-                best_sse = float(sse[i])
-                season0 = cand[i].copy()
-                improved = True
-        if not improved:
-            break
+    for _ in range(cycles):
+        theta, best_sse, steps = _pattern_search(y, m, trend, season, theta, season0, best_sse, steps, search_rounds)
+        season0, best_sse, span = _season_sweeps(y, m, trend, season, theta, season0, best_sse, span, season_sweeps)
+        steps = np.maximum(steps, np.array([grid_step, grid_step, grid_step, 0.05 * scale_l, 0.05 * scale_b]) / 8)
 
     sse, level, slope, season_out, fitted = run(
         y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], season0, keep_fitted=True
