@@ -31,6 +31,13 @@ LEDGER_COLUMNS = (
     "profit",
 )
 
+# Schema of the conformed ledger.
+LEDGER_SCHEMA = (
+    "branch_id bigint, file_id bigint, sheet_row bigint, sale_time timestamp_ntz, date_status string, "
+    "product_code string, product_name string, category string, qty int, revenue decimal(18,4), "
+    "profit decimal(18,4)"
+)
+
 # Categories the product page analyses, matched exactly (case and spaces matter).
 ANALYSED_CATEGORIES = ("Ikan", "Aksesoris")
 
