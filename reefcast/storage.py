@@ -28,12 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext's checkpoints at `spark.checkpoint.dir` if not yet done."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, write it under the shared checkpoint folder and read it back.
 
