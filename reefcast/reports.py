@@ -143,7 +143,12 @@ def _forecast(spark: SparkSession, folder: str, form: fc.ModelForm = fc.ModelFor
 
 
 def profit_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return fc.branch_forecast_rows(_forecast(spark, folder)[2])
+    """Fits every branch, writes the forecast table (a partition per branch) and the
+    model table to a fresh run folder, and returns the written forecast table."""
+    t, ledger = _series_ledger(spark, folder)
+    out = run_folder(spark, "profit_forecast")
+    RF.write_forecast(t.branches, ledger, f"{out}/forecast", models_dir=f"{out}/models")
+    return RF.forecast_table(spark, f"{out}/forecast")
 
 
 def forecast_models(spark: SparkSession, folder: str) -> DataFrame:
