@@ -260,147 +260,3 @@ def spread_groups(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame
     cap = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartitionByRange(cap, *keys)
 
-
-MANIFEST = "manifest"
-
-
-def replace_partitions(
-    df: DataFrame,
-    table_dir: str,
-    key: str,
-    replaced: DataFrame | None = None,
-    partition_by: tuple[str, ...] | None = None,
-) -> None:
-    """Replace the rows of the key values in `replaced` (None: those present in `df`).
-
-    The rows are written once to a fresh `v-<version>` folder (partitioned by
-    `partition_by`, default the key); the table's manifest (key value → version) is then
-    committed as a new version in which only those key values point to the new folder.
-    Rows of other key values are neither read nor rewritten. Key values listed in
-    `replaced` but absent from `df` end up empty; `df` must hold no key value outside
-    `replaced`. Naming the keys spares a second evaluation of `df` just to find them.
-    """
-    spark = df.sparkSession
-    table_dir = table_dir.rstrip("/")
-    version = new_version()
-    parts = (key,) if partition_by is None else tuple(partition_by)
-    writer = df.write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(f"{table_dir}/v-{version}")
-    if replaced is not None:
-        keys = replaced.select(key).distinct()
-    else:
-        keys = spark.read.parquet(f"{table_dir}/v-{version}").select(key).distinct()
-    fresh = keys.select(_typed_key(key), F.lit(version).alias("version"))
-    held = read_current(spark, f"{table_dir}/{MANIFEST}")
-    if held is not None:
-        fresh = held.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-    write_table(fresh, f"{table_dir}/{MANIFEST}")
-    _compact(spark, table_dir, key, parts)
-
-
-# A table written by many small replacements is rewritten as one version once its
-# manifest points at more data versions than this, so reads stay a bounded union.
-MAX_LIVE_VERSIONS = 16
-
-
-def _compact(spark: SparkSession, table_dir: str, key: str, parts: tuple[str, ...]) -> None:
-    manifest = read_current(spark, f"{table_dir}/{MANIFEST}")
-    if manifest.select("version").distinct().count() <= MAX_LIVE_VERSIONS:
-        return
-    rows = read_partitioned(spark, table_dir, key)
-    if rows is None:
-        return
-    version = new_version()
-    writer = rows.write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(f"{table_dir}/v-{version}")
-    write_table(manifest.select(key, F.lit(version).alias("version")), f"{table_dir}/{MANIFEST}")
-
-
-def _typed_key(key: str):
-    """Keys named like ids are stored as bigint; partition folders read back as int."""
-    return F.col(key).cast("bigint").alias(key) if key.endswith("_id") else F.col(key)
-
-
-def read_partitioned(spark: SparkSession, table_dir: str, key: str) -> DataFrame | None:
-    """Current rows of a table written with `replace_partitions`, or None.
-
-    One scan per data version still referenced by the manifest (bounded by the number
-    of commits, not of keys), each restricted to the key values it still owns.
-    """
-    table_dir = table_dir.rstrip("/")
-    manifest = read_current(spark, f"{table_dir}/{MANIFEST}")
-    if manifest is None:
-        return None
-    versions = [r["version"] for r in manifest.select("version").distinct().collect()]
-    parts = []
-    for v in sorted(versions):
-        if not _has_data(spark, f"{table_dir}/v-{v}"):
-            # An empty write leaves no data file; the keys it owns have no rows.
-            continue
-        owned = manifest.where(F.col("version") == v).select(key)
-        rows = spark.read.parquet(f"{table_dir}/v-{v}")
-        if "branch_id" in rows.columns:
-            rows = rows.withColumn("branch_id", F.col("branch_id").cast("bigint"))
-        rows = rows.withColumn(key, _typed_key(key))
-        parts.append(rows.join(owned, key, "left_semi"))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a written folder holds at least one Parquet data file."""
-    fs, hpath = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        if str(files.next().getPath().getName()).endswith(".parquet"):
-            return True
-    return False
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/reefcast/{job}/{new_version()}"
-
-
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
-    """`df` marked for broadcast when a count proves it has at most `max_rows` rows.
-
-    `bound` is a cheaper frame with at least as many rows as `df` (the input it was
-    filtered from), counted instead. Beyond the bound the frame is returned unchanged
-    and the join shuffles both sides (or AQE picks a strategy from runtime sizes). Use
-    for per-file or per-branch tables whose size grows with the data but stays far
-    below the ledger's.
-    """
-    n = (bound if bound is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_groups(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
-    """Range-partition `df` by `keys` so that per-group Python work runs in parallel.
-
-    Grouped kernels (model fits, clusterings) cost far more per row than the shuffle
-    that feeds them, and the input is small, so adaptive execution would otherwise
-    coalesce it into a few tasks holding many groups each. The partition count is the
-    number of groups, capped at the session's parallelism; a repartition with an
-    explicit count is not coalesced, and the following group-by reuses it.
-    """
-    spark = df.sparkSession
-    groups = df.select(*keys).distinct().count()
-    cap = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(max(1, min(groups, cap)), *keys)
