@@ -24,22 +24,26 @@ MEASURES = ("recency", "frequency", "monetary")
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
 
-def product_rfm(ledger: DataFrame) -> DataFrame:
-    """(branch_id, category, product_name, recency, frequency, monetary) per product.
+def product_partials(ledger: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Per product (and `extra_keys`): last sale, lines with a code and revenue sum.
 
-    The reference time of a branch is its latest sale time over all rows, whatever
-    their category or product, taken before any filter, so filtering categories later
-    leaves recencies unchanged. Recency is whole days from the product's last sale to
-    that time (null without any dated row); frequency counts lines with a product
-    code; monetary sums revenue with nulls ignored (0 when all are null). Names and
-    categories compare exactly and nulls drop out.
+    Null names and categories are kept as their own groups, so the branch's reference
+    time can still be taken over all of its rows. The three measures combine across
+    partials (max, sum, sum), so partials of parts of a ledger add up exactly.
     """
-    # One aggregation of the ledger, null names and categories included, so that the
-    # branch's reference time can be taken over all of its rows from the result.
-    groups = ledger.groupBy(*PRODUCT).agg(
+    return ledger.groupBy(*extra_keys, *PRODUCT).agg(
         F.max("sale_time").alias("last_sale"),
         F.count("product_code").alias("frequency"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue_sum"),
+        F.sum("revenue").alias("revenue_sum"),
+    )
+
+
+def rfm_from_partials(partials: DataFrame) -> DataFrame:
+    """Combine product partials into the RFM table (see `product_rfm`)."""
+    groups = partials.groupBy(*PRODUCT).agg(
+        F.max("last_sale").alias("last_sale"),
+        F.sum("frequency").alias("frequency"),
+        F.coalesce(F.sum("revenue_sum"), F.lit(0)).alias("revenue_sum"),
     )
     reference = groups.groupBy("branch_id").agg(F.max("last_sale").alias("reference_time"))
     per_product = groups.where(F.col("product_name").isNotNull() & F.col("category").isNotNull())
@@ -51,6 +55,20 @@ def product_rfm(ledger: DataFrame) -> DataFrame:
     )
 
 
+def product_rfm(ledger: DataFrame) -> DataFrame:
+    """(branch_id, category, product_name, recency, frequency, monetary) per product.
+
+    The reference time of a branch is its latest sale time over all rows, whatever
+    their category or product, taken before any filter, so filtering categories later
+    leaves recencies unchanged. Recency is whole days from the product's last sale to
+    that time (null without any dated row); frequency counts lines with a product
+    code; monetary sums revenue with nulls ignored (0 when all are null). Names and
+    categories compare exactly and nulls drop out. One aggregation of the ledger; the
+    second combines rows already grouped by the same keys and adds no shuffle.
+    """
+    return rfm_from_partials(product_partials(ledger))
+
+
 def analysed(rfm: DataFrame, categories: Iterable[str] | None = ANALYSED_CATEGORIES) -> DataFrame:
     """Products of the analysed categories, matched exactly; None keeps every category."""
     if categories is None:

@@ -49,6 +49,27 @@ def daily_totals(ledger: DataFrame, keys: Sequence[str] = BRANCH) -> DataFrame:
     )
 
 
+def daily_partials(ledger: DataFrame, extra_keys: Sequence[str], keys: Sequence[str] = BRANCH) -> DataFrame:
+    """Profit sums and line counts per `extra_keys`, key and sale time (nulls kept as null).
+
+    Partials of parts of a ledger (for instance one per workbook path) combine exactly
+    into `daily_totals` with `combine_daily`.
+    """
+    return (
+        ledger.where(F.col("sale_time").isNotNull())
+        .groupBy(*extra_keys, *keys, "sale_time")
+        .agg(F.sum("profit").alias("total"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def combine_daily(partials: DataFrame, keys: Sequence[str] = BRANCH) -> DataFrame:
+    """Daily totals from daily partials: sums add, an all-null day totals 0."""
+    return partials.groupBy(*keys, "sale_time").agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,4)").alias("total"),
+        F.sum("lines").alias("lines"),
+    )
+
+
 def weekly_mean(daily: DataFrame, keys: Sequence[str] = BRANCH) -> DataFrame:
     """Mean daily total per key and Monday-to-Sunday week, labelled by the Sunday.
 

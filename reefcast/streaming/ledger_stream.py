@@ -4,11 +4,13 @@ Arriving workbook listings (rows shaped like `workbooks`) are read as a file str
 from a landing folder; each micro-batch is merged into the ledger table by path with
 `reefcast.plans.ingest.apply_workbook_batch`, however late its files come. After the
 merge, the weekly means and the product RFM rows of the branches the batch touched
-are recomputed from the current ledger and replace those branches' rows, so rows of
-superseded files stop counting and late rows update the weeks they belong to.
+are recomputed and replace those branches' rows, so rows of superseded files stop
+counting and late rows update the weeks they belong to.
 
 Progress lives in the stream's checkpoint folder; a micro-batch replayed after a stop
 is a no-op for files already applied, so a restart neither loses nor repeats a file.
+The summaries are recomputed from per-path partial aggregates that the merge keeps
+beside the ledger, never from a branch's whole ledger.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reefcast.operators import rfm as R
 from reefcast.operators import series as S
-from reefcast.plans.ingest import apply_workbook_batch, current_ledger
+from reefcast.plans.ingest import DAILY_PARTIALS, PRODUCT_PARTIALS, apply_workbook_batch
 from reefcast.storage import read_partitioned, replace_partitions
 
 WORKBOOK_SCHEMA = T.StructType(
@@ -42,13 +44,21 @@ RFM_TABLE = "product_rfm"
 
 
 def refresh_derived(spark: SparkSession, table_dir: str, touched: DataFrame) -> None:
-    """Recompute the weekly means and product RFM rows of the touched branches and
-    replace just their partitions."""
+    """Recompute the weekly means and product RFM rows of the touched branches from the
+    per-path partial aggregates, and replace just those branches' partitions.
+
+    The partials hold one row per path and sale time, or per path and product, so the
+    work follows the number of files and days or products, not the branch's ledger rows.
+    """
     root = table_dir.rstrip("/")
-    ledger = current_ledger(spark, root).join(touched, "branch_id", "left_semi")
-    weekly = S.weekly_mean(S.daily_totals(ledger))
-    replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched)
-    replace_partitions(R.product_rfm(ledger), f"{root}/{RFM_TABLE}", "branch_id", replaced=touched)
+    daily = read_partitioned(spark, f"{root}/{DAILY_PARTIALS}", "path")
+    products = read_partitioned(spark, f"{root}/{PRODUCT_PARTIALS}", "path")
+    if daily is not None:
+        weekly = S.weekly_mean(S.combine_daily(daily.join(touched, "branch_id", "left_semi")))
+        replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched)
+    if products is not None:
+        rfm = R.rfm_from_partials(products.join(touched, "branch_id", "left_semi"))
+        replace_partitions(rfm, f"{root}/{RFM_TABLE}", "branch_id", replaced=touched)
 
 
 def start_ledger_stream(
