@@ -161,6 +161,11 @@ MAX_LIVE_VERSIONS = 16
 
 
 def _compact(spark: SparkSession, table_dir: str, key: str, parts: tuple[str, ...]) -> None:
+    # A manifest can only reach more live versions than it has commits, so look (one
+    # small count) only every MAX_LIVE_VERSIONS commits; listing the commits is cheap.
+    commits = len(_list_names(spark, f"{table_dir}/{MANIFEST}/{COMMITS}"))
+    if commits % MAX_LIVE_VERSIONS != 0:
+        return
     manifest = read_current(spark, f"{table_dir}/{MANIFEST}")
     if manifest.select("version").distinct().count() <= MAX_LIVE_VERSIONS:
         return

@@ -7,14 +7,15 @@ from reefcast import storage
 
 def test_replace_partitions_keeps_other_keys_and_compacts(spark, scratch):
     table = f"{scratch}/t"
-    for round_ in range(storage.MAX_LIVE_VERSIONS + 3):
-        rows = spark.createDataFrame([(round_ % 5, f"r{round_}")], "branch_id bigint, v string")
+    total = 2 * storage.MAX_LIVE_VERSIONS + 3
+    for round_ in range(total):
+        rows = spark.createDataFrame([(round_ % 40, f"r{round_}")], "branch_id bigint, v string")
         storage.replace_partitions(rows, table, "branch_id")
     got = {r["branch_id"]: r["v"] for r in storage.read_partitioned(spark, table, "branch_id").collect()}
-    last = storage.MAX_LIVE_VERSIONS + 2
-    assert got == {b: f"r{max(i for i in range(last + 1) if i % 5 == b)}" for b in range(5)}
+    last = total - 1
+    assert got == {b: f"r{max(i for i in range(last + 1) if i % 40 == b)}" for b in range(min(40, total))}
     manifest = storage.read_current(spark, f"{table}/{storage.MANIFEST}")
-    assert manifest.select("version").distinct().count() <= storage.MAX_LIVE_VERSIONS
+    assert manifest.select("version").distinct().count() <= 2 * storage.MAX_LIVE_VERSIONS
 
 
 def test_emptied_keys_and_string_keys(spark, scratch):
