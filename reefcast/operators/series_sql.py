@@ -121,3 +121,17 @@ FROM neighbours n
 LEFT JOIN weekly p ON n.prev_week = p.week_end
 LEFT JOIN weekly q ON n.next_week = q.week_end
 """
+
+# Mean daily profit per branch, analysed category and week.
+WEEKLY_CATEGORY_PROFIT_SQL = f"""
+WITH daily AS (
+    SELECT branch_id, category, sale_time, CAST(coalesce(sum(profit), 0) AS DECIMAL(38, 4)) AS total
+    FROM ({CONFORM_LEDGER_SQL}) c
+    WHERE sale_time IS NOT NULL AND category IN ('Ikan', 'Aksesoris')
+    GROUP BY branch_id, category, sale_time
+)
+SELECT branch_id, category, CAST(date_trunc('week', sale_time) AS DATE) + 6 AS week_end,
+       CAST(sum(total) AS DOUBLE) / count(*) AS value, count(*) AS n_days
+FROM daily
+GROUP BY branch_id, category, week_end
+"""

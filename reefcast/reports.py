@@ -347,3 +347,11 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return fc.holdout_accuracy(profit_forecast(spark, folder))
+
+
+def weekly_category_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily profit per branch, analysed category and week (days with sales of the category)."""
+    t, ledger = _ledger(spark, folder, ("category", "profit"))
+    keys = ("branch_id", "category")
+    rows = R.analysed(ledger)
+    return S.weekly_mean(S.daily_totals(rows, keys), keys)

@@ -22,6 +22,7 @@ CASES = {
     "late_workbooks": ledger_sql.LATE_WORKBOOKS_SQL,
     "daily_totals": series_sql.DAILY_TOTALS_SQL,
     "weekly_mean": series_sql.WEEKLY_MEAN_SQL,
+    "weekly_category_profit": series_sql.WEEKLY_CATEGORY_PROFIT_SQL,
     "fill_weeks": series_sql.FILL_WEEKS_SQL,
     "split_series": series_sql.SPLIT_SERIES_SQL,
     "series_status": series_sql.SERIES_STATUS_SQL,
