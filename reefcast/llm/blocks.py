@@ -82,3 +82,46 @@ def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
         keys, docs = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         order = np.lexsort((docs, keys))
         yield keys[order], docs[order]
+
+
+ROW_SCHEMA = "bucket int, rows binary"
+
+
+def packed_rows(batches: Iterable[pa.RecordBatch], key: str, buckets: int, size: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Rows in compressed blocks by bucket of the long column `key`.
+
+    Within a block rows are sorted by key, so that those that resemble each other compress
+    well; `unpacked_rows` gives them back.
+    """
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+
+    def flush(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        keys = table.column(key).to_numpy().view(np.uint64)
+        bucket = ((keys >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+        table = table.take(pa.array(np.lexsort((keys, bucket)))).combine_chunks()
+        counts, blocks = np.bincount(bucket, minlength=buckets), []
+        for i, end in zip(np.flatnonzero(counts).tolist(), np.cumsum(counts)[counts > 0].tolist()):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+                writer.write_table(table.slice(end - counts[i], counts[i]))
+            blocks.append((i, sink.getvalue().to_pybytes()))
+        return pa.RecordBatch.from_arrays([pa.array([b[0] for b in blocks], pa.int32()), pa.array([b[1] for b in blocks], pa.binary())], ["bucket", "rows"])
+
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= size:
+                yield flush(held)
+                held, n = [], 0
+    if n:
+        yield flush(held)
+
+
+def unpacked_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that `packed_rows` put into the blocks of a partition."""
+    for batch in batches:
+        for block in batch.column(1):
+            yield from pa.ipc.open_stream(block.as_buffer())

@@ -12,8 +12,10 @@ others double weight, by also sending the signatures that remain when one shingl
 deleted, and if even that can't reach H + 1 it sends every shingle on its own. For any two
 linked sets one of these ways holds for both, so no link is lost.
 
-Sets with a common signature are compared exactly, first each with one of them, and then,
-where that left a group in several components, all pairs from different components.
+Sets with a common signature are compared, first each with one of them, and then, where
+that left a group in several components, all pairs from different components. Counts of
+shingles per cell rule out most pairs, without ever losing a link; the rest is compared
+exactly.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from reefcast.llm.shingles import shingles
 from reefcast.storage import broadcast_if_small, materialize
 
 BROADCAST_SETS = 1_000_000
+CELLS = 256
 
 
 def _bands(limit: int) -> list[int]:
@@ -84,6 +87,25 @@ def signatures(own: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else np.empty(0, np.uint64)
 
 
+def counts_of(own: np.ndarray) -> bytes:
+    """How many shingles fall into each of `CELLS` cells (255 at most).
+
+    The summed differences of two sets' counts never exceed the number of shingles in which
+    the sets differ, so they rule out most pairs without the sets.
+    """
+    return np.minimum(np.bincount((own >> np.uint64(11)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def _may_link(counts: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    """Whether sets with such counts and sizes can be similar enough, row by row."""
+    apart = np.abs(counts.astype(np.int16) - others).sum(-1, dtype=np.int64)
+    return 7 * apart <= sizes + other_sizes
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), CELLS)
+
+
 def _text_sets(docs: DataFrame, text: str) -> DataFrame:
     """node, shingles (binary) of every non-empty set."""
 
@@ -124,7 +146,7 @@ def _candidates(docs: DataFrame, text: str) -> DataFrame:
     return blocks.mapInArrow(meet, "grp long, centre long, node long, size long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The pairs (a, b) whose sets have 4 * similarity >= 3."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,50 +154,87 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             good = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 p, q = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
-                common = 0
-                if 4 * min(len(p), len(q)) >= 3 * max(len(p), len(q)):
-                    both = np.sort(np.concatenate((p, q)), kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
+                both = np.sort(np.concatenate((p, q)), kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
                 good.append(100 * common >= 75 * (len(p) + len(q) - common))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = _text_sets(docs, text).join(broadcast_if_small(needed, BROADCAST_SETS), "node", "left_semi")
+    sets = materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")))
     of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """node, root of every set that is linked to another, for the texts of `docs`."""
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one group, but different components, that may link.
+
+    `members`: grp, root, node, n, counts. A group is compared in blocks; only pairs that
+    the counts don't rule out leave the task.
+    """
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, SCHEMA)
+        grp, root, node, n = (table.column(i).to_numpy() for i in range(4))
+        counts = _matrix(table.column(4))
+        ends = np.append(np.flatnonzero(grp[1:] != grp[:-1]) + 1, len(grp)) if len(grp) else []
+        start = 0
+        for end in ends:
+            for i in range(start, end - 1):
+                for at in range(i + 1, end, 1 << 16):
+                    j = np.arange(at, min(end, at + (1 << 16)))
+                    j = j[(root[j] != root[i]) & (4 * np.minimum(n[j], n[i]) >= 3 * np.maximum(n[j], n[i]))]
+                    j = j[_may_link(counts[j], n[j], counts[i], n[i])]
+                    if len(j):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[j], node[i])), pa.array(np.maximum(node[j], node[i]))], ["a", "b"])
+            start = end
+
+    SCHEMA = pa.schema([("grp", pa.int64()), ("root", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("counts", pa.binary())])
+    parts = bucket_count(members)
+    sorted_ = members.select("grp", "root", "node", "n", "counts").repartition(parts, "grp").sortWithinPartitions("grp")
+    return sorted_.mapInArrow(pair, "a long, b long").distinct()
+
+
+def linked_sets(docs: DataFrame, described: DataFrame, text: str = "text") -> DataFrame:
+    """node, root of every set that is linked to another.
+
+    `described` is what `describe_sets` made of `docs`, written out.
+    """
     groups = materialize(_candidates(docs, text))
-    needed = groups.select("node").distinct()
-    sets = materialize(
-        _text_sets(docs, text).join(broadcast_if_small(needed, BROADCAST_SETS), "node", "left_semi")
-        .groupBy("node").agg(F.first("shingles").alias("shingles"))
-    )
+    sketch = described.select("link_set.*").where("node IS NOT NULL").withColumnRenamed("n_shingles", "n").dropDuplicates(["node"])
+    sketch = materialize(sketch.join(groups.select("node").distinct(), "node", "left_semi"))
+    of = lambda name: sketch.select(F.col("node").alias(name), F.struct("n", "counts").alias(f"of_{name}"))
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = _may_link(_matrix(batch.column(2)), batch.column(3).to_numpy(), _matrix(batch.column(4)), batch.column(5).to_numpy())
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good)) for c in batch.columns[:2]], ["a", "b"])
+
     stars = groups.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_linked(stars, sets))
+    compared = stars.join(of("a"), "a").join(of("b"), "b").where("4 * least(of_a.n, of_b.n) >= 3 * greatest(of_a.n, of_b.n)")
+    close = materialize(compared.selectExpr("a", "b", "of_a.counts", "of_a.n", "of_b.counts AS counts_b", "of_b.n AS n_b").mapInArrow(promising, "a long, b long"))
+    links = materialize(_linked(close, docs, text))
     roots = materialize(components(links))
     # Sets that met, but are still apart: they have only been compared with the centre.
-    placed = groups.where("size > 2 AND node != centre").join(roots, "node", "left").select("grp", "centre", "node", F.coalesce("root", "node").alias("root"))
+    placed = groups.where("size > 2 AND node != centre").join(roots, "node", "left").select("grp", "node", F.coalesce("root", "node").alias("root"))
     split = placed.groupBy("grp").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("grp")
-    open_ = materialize(placed.join(split, "grp", "left_semi"))
-    one, other = open_.alias("p"), open_.alias("q")
-    rest = one.join(other, F.expr("p.grp = q.grp AND p.root < q.root")).select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
-    more = materialize(_linked(rest, sets))
-    return components(links.unionByName(more)) if more.head(1) else roots
+    rest = materialize(_open_pairs(placed.join(split, "grp", "left_semi").join(sketch, "node")))
+    return components(links.unionByName(_linked(rest, docs, text))) if rest.head(1) else roots
 
 
 def describe_sets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """`docs` with `link_set`, a struct: n_shingles and node (null without words)."""
+    """`docs` with `link_set`, a struct: n_shingles, node and counts (null without words)."""
     docs = docs.drop("link_set")
-    schema = T.StructType([*docs.schema, T.StructField("link_set", T._parse_datatype_string("struct<n_shingles:long,node:long>"))])
+    schema = T.StructType([*docs.schema, T.StructField("link_set", T._parse_datatype_string("struct<n_shingles:long,node:long,counts:binary>"))])
     place = [c.lower() for c in docs.columns].index(text.lower())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), node_of(s) if len(s) else None) for s in (shingles(x.as_py()) for x in batch.column(place))]
-            fields = [pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)]
-            own = pa.StructArray.from_arrays(fields, ["n_shingles", "node"])
+            sets = (shingles(x.as_py()) for x in batch.column(place))
+            found = [(len(s), node_of(s), counts_of(s)) if len(s) else (0, None, None) for s in sets]
+            fields = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            own = pa.StructArray.from_arrays(fields, ["n_shingles", "node", "counts"])
             yield pa.RecordBatch.from_arrays([*batch.columns, own], [*batch.schema.names, "link_set"])
 
     return docs.mapInArrow(run, schema)
@@ -187,10 +246,11 @@ def place_documents(described: DataFrame, linked: DataFrame, key: str = "doc_id"
     `component` is the smallest key that links reach from the document, itself included;
     documents with equal sets always share it, and those without words keep their own key.
     `first` marks one row of each component, one with the smallest key. Null keys count as
-    largest. `linked` comes from `linked_sets` on the same texts.
+    largest. `described` must be a written table, `linked` what `linked_sets` made of it.
     """
     row, own = free_name("row_", described), free_name("own_", described)
-    rows = materialize(described.drop("link").withColumn(row, F.monotonically_increasing_id()))
+    # Numbers of rows of a written table: the same however often they are worked out.
+    rows = described.drop("link").withColumn(row, F.monotonically_increasing_id())
     order = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col(row).alias("row"))
     nodes = rows.where("link_set.node IS NOT NULL").groupBy(F.col("link_set.node").alias("node")).agg(F.min(order).alias("least"))
     rooted = nodes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -210,11 +270,13 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
     Documents without words stay. Columns named `link` or `link_set` must not exist.
     """
-    return place_documents(describe_sets(docs), linked_sets(docs)).where("link.first").select(*(F.col(f"`{c}`") for c in docs.columns))
+    described = materialize(describe_sets(docs))
+    return place_documents(described, linked_sets(docs, described)).where("link.first").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest doc_id linked with it)."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    placed = place_documents(describe_sets(docs).drop("text"), linked_sets(docs))
+    described = materialize(describe_sets(docs).drop("text"))
+    placed = place_documents(described, linked_sets(docs, described))
     return placed.select("doc_id", "link.n_shingles", F.col("link.component").alias("component_id"))

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reefcast.llm.blocks import BLOCK_SCHEMA, bucket_count, dealt, gathered, mix, packed
+from reefcast.llm.blocks import (
+    BLOCK_SCHEMA, ROW_SCHEMA, bucket_count, dealt, gathered, mix, packed, packed_rows, unpacked_rows,
+)
 from reefcast.llm.columns import free_name, read
 from reefcast.llm.suffixes import sort_suffixes
 from reefcast.storage import materialize
@@ -89,10 +91,10 @@ def _shared(docs: DataFrame) -> DataFrame:
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From stretches (key, doc, at, piece) to covered bytes: doc, start, stop."""
+    """From packed stretches (key, doc, at, piece) to covered bytes: doc, start, stop."""
     numbers: dict[bytes, int] = {}
     keys, own, docs, ats = [], [], [], []
-    for batch in batches:
+    for batch in unpacked_rows(batches):
         pieces = batch.column(3).to_pylist()
         for key, piece in zip(batch.column(0).to_pylist(), pieces):
             if piece not in numbers:
@@ -137,6 +139,12 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc, start, stop of bytes to remove, for `docs` (doc: long, text); spans may overlap."""
 
+    # Sorting takes several times the memory of the packed stretches, so it gets more tasks.
+    buckets = 6 * bucket_count(docs)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed_rows(cut(batches), "key", buckets)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, keys in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -150,8 +158,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     ["key", "doc", "at", "piece"],
                 )
 
-    sent = docs.join(_shared(docs), "doc").select("doc", "text", "keys").mapInArrow(cut, "key long, doc long, at long, piece binary")
-    return sent.repartition(bucket_count(docs), "key").mapInArrow(_covered, "doc long, start long, stop long")
+    sent = docs.join(_shared(docs), "doc").select("doc", "text", "keys").mapInArrow(send, ROW_SCHEMA)
+    return dealt(sent, buckets).mapInArrow(_covered, "doc long, start long, stop long")
 
 
 def _runs(spans: list[dict]) -> list[tuple[int, int]]:
