@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A week runs Monday to Sunday and is labelled by its Sunday.
 WEEK_DAYS = 7
 
-_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
+_DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 
 
 def week_end(ts: Column | str) -> Column:

@@ -85,8 +85,10 @@ def start_ledger_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select(F.col("branch_id").cast("bigint").alias("branch_id")).distinct()
-        if apply_workbook_batch(spark, branches, ledger_lines, batch, table_dir):
-            refresh_derived(spark, table_dir, touched)
+        apply_workbook_batch(spark, branches, ledger_lines, batch, table_dir)
+        # Also when the merge had nothing left to do: a stop between merge and refresh
+        # replays the batch, and the summaries still have to catch up with the ledger.
+        refresh_derived(spark, table_dir, touched)
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -86,10 +86,12 @@ def test_header_checks(spark):
 
 def test_parse_sale_text(spark):
     texts = [" 2023-05-14 ", "2023-05-14 10:11:12", "14/05/2023", "2023-02-31", "", "-", "2023-5-14", "2024-02-29"]
+    texts += ["2023-01-01\n", "2023-01-01 10:00:00\n", "\t2023-01-01"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_sale_text(F.col("t"))).collect()]
     assert got == [
         dt.datetime(2023, 5, 14), dt.datetime(2023, 5, 14, 10, 11, 12), None, None, None, None, None, dt.datetime(2024, 2, 29),
+        None, None, None,
     ]
 
 
