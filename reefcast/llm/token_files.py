@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,31 +44,29 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        import re
-
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
+        # Ids of each word after a space; first words, without one, have a space at the end.
         self.words: dict[str, bytes] = {}
-        self.uneven = re.compile(r"^ | $| \s|\s ").search
 
     def _encode(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(parts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit little-endian numbers, without special tokens."""
-        if self.uneven(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *map(" ".__add__, rest)]
-        known = self.words
-        if new := [w for w in dict.fromkeys(parts) if w not in known]:
+        known, parts = self.words, text.split(" ")
+        first = parts[0]
+        parts[0] += " "
+        if new := set(parts).difference(known):
+            if not first or any(not w or w[0].isspace() or w[-1].isspace() for w in new.difference(parts[:1]) | {first}):
+                return self._encode([text])[0]
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = list(dict.fromkeys(parts))
-            known.update(zip(new, self._encode(new)))
+                new = set(parts)
+            known.update(zip(new, self._encode([first if w[-1] == " " else " " + w for w in new])))
         return b"".join(map(known.__getitem__, parts))
 
 
