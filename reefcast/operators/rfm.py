@@ -159,22 +159,34 @@ def quintile_edges(rfm: DataFrame, categories: Iterable[str] | None = ANALYSED_C
     return edges.select(*GROUP, "measure", *[F.col("q")[i].alias(f"q{i + 1}") for i in range(4)])
 
 
+# Points of the distribution that approximate edges are read from.
+GRID = 1000
+
+
 def approx_quintile_edges(
     rfm: DataFrame, categories: Iterable[str] | None = ANALYSED_CATEGORIES, accuracy: int = 10000
 ) -> DataFrame:
     """Quintile edges from a mergeable quantile sketch, for very large groups.
 
-    `percentile_approx` keeps a bounded summary per group and returns values of the
-    group within a rank error of 1/accuracy of its size (default 0.01 %).
+    `percentile_approx` keeps a bounded summary per group. It is asked for `GRID` evenly
+    spaced points, and each edge is interpolated between the two ranks around it: exact in
+    groups of fewer than `GRID` products, within 0.2 % of the ranks in larger ones.
     """
     long = _long(analysed(rfm, categories)).where(F.col("v").isNotNull())
-    edges = long.groupBy(*GROUP, "measure").agg(
-        F.percentile_approx("v", [float(p) for p in QUINTILES], accuracy).alias("q")
-    )
-    return edges.select(
-        *GROUP, "measure", *[F.col("q")[i].cast("double").alias(f"q{i + 1}") for i in range(4)]
+    points = long.groupBy(*GROUP, "measure").agg(
+        F.percentile_approx("v", [i / GRID for i in range(GRID + 1)], accuracy).cast("array<double>").alias("points"),
+        F.count("v").alias("n"),
     )
 
+    def edge(p: float) -> Column:
+        at = (F.col("n") - 1) * F.lit(float(p))
+        low = F.floor(at)
+        # The middle of a rank's share of the group, so that rounding can't reach the next one.
+        value = lambda rank: F.element_at("points", (F.round((rank + 0.5) / F.col("n") * GRID) + 1).cast("int"))
+        return value(low) + (at - low) * (value(F.least(low + 1, F.col("n") - 1)) - value(low))
+
+    return points.select(*GROUP, "measure", *[edge(p).alias(f"q{i + 1}") for i, p in enumerate(QUINTILES)])
+
 
 def _wide_edges(edges: DataFrame) -> DataFrame:
     """One row per group with the edge array of each measure: r_q, f_q, m_q."""

@@ -79,7 +79,14 @@ def test_approx_edges_stay_within_one_percent_rank(spark):
     exact = {r["measure"]: r for r in R.quintile_edges(rfm).collect()}["recency"]
     approx = {r["measure"]: r for r in R.approx_quintile_edges(rfm).collect()}["recency"]
     for q in ("q1", "q2", "q3", "q4"):
-        assert abs(approx[q] - exact[q]) <= 0.01 * len(values) + 1
+        assert abs(approx[q] - exact[q]) <= 0.01 * len(values)
+
+
+@pytest.mark.parametrize("values", [[7], [3, 9], [1, 2, 4, 8, 16, 32, 64], [i * i for i in range(1, 322)]])
+def test_approx_edges_are_exact_in_small_groups(spark, values):
+    found = {r["measure"]: r for r in R.approx_quintile_edges(_values(spark, values)).collect()}["recency"]
+    want = np.percentile(values, [20, 40, 60, 80])
+    assert [found[q] for q in ("q1", "q2", "q3", "q4")] == pytest.approx(list(want))
 
 
 def test_z_scores_use_population_deviation(spark):
