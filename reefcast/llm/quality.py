@@ -2,16 +2,17 @@
 
 Every document gets counts of its whole text. Fixed base rules drop texts that are too
 short or mostly repetition. Beyond them, each rule of `RULES` rejects documents whose
-ratio exceeds a cutoff, and the cutoffs come from labelled documents: for each stratum,
-rule and candidate cutoff, the labelled good documents that the cutoff would reject are
-counted, and the exact binomial tail tests the hypothesis "this cutoff rejects more than
-`max_false_rejection` of the good documents". Only cutoffs whose test passes at level
-`alpha`, divided by the number of tests made (Bonferroni) and by the number of rules that
-may add up, are eligible; the one whose rejected bad documents exceed the good ones by most wins. A
-stratum with too few labels to prove any cutoff keeps everything the base rules keep.
+ratio exceeds a cutoff, and the cutoffs come from labelled documents. `STEPS` tightens one
+rule at a time, so its beginnings are settings of all rules together, from mildest to
+strictest. In each stratum they are tested in this order: the exact binomial tail tests the
+hypothesis "this setting rejects more than `max_false_rejection` of the good documents", and
+the first setting that fails ends the series. As the order is fixed beforehand, every test
+may use the whole level, `alpha` divided by the number of strata. Of the settings that pass,
+the one whose rejected bad documents exceed the good ones by most wins. A stratum with too
+few labels to prove any setting keeps everything the base rules keep.
 
 All steps are built-in column functions; one pass over the texts yields a narrow table of
-counts, and the calibration works on counts per stratum, rule and cutoff.
+counts, and the calibration works on counts per stratum and setting.
 """
 
 from __future__ import annotations
@@ -38,13 +39,21 @@ class Risk:
     alpha: float = 0.05
 
 
-# Ratio that a rule looks at, and its candidate cutoffs; a document above the cutoff goes.
-RULES: dict[str, tuple[str, tuple[float, ...]]] = {
-    "symbols": ("n_symbols / n_words", (0.05, 0.1, 0.2, 0.3, 0.5, 1.0)),
-    "repetition": ("n_repeat_words / n_words", (0.25, 0.3, 0.35, 0.4, 0.45)),
-    "repeated_lines": ("100 * n_dup_lines / n_words", (2.0, 3.0, 5.0, 8.0)),
-    "long_words": ("word_chars / n_words", (7.0, 8.0, 10.0, 15.0)),
+# Ratio that a rule looks at; a document above the rule's cutoff goes.
+RULES: dict[str, str] = {
+    "symbols": "n_symbols / n_words",
+    "repetition": "n_repeat_words / n_words",
+    "repeated_lines": "100 * n_dup_lines / n_words",
+    "long_words": "word_chars / n_words",
 }
+# Cutoffs in the order in which they are added. The order must not depend on the labels.
+STEPS: tuple[tuple[str, float], ...] = (
+    ("symbols", 1.0), ("repetition", 0.45), ("repeated_lines", 8.0), ("long_words", 15.0),
+    ("symbols", 0.5), ("repetition", 0.4), ("repeated_lines", 5.0), ("long_words", 10.0),
+    ("symbols", 0.3), ("repetition", 0.35), ("repeated_lines", 3.0), ("long_words", 8.0),
+    ("symbols", 0.2), ("repetition", 0.3), ("repeated_lines", 2.0), ("long_words", 7.0),
+    ("symbols", 0.1), ("repetition", 0.25), ("symbols", 0.05),
+)
 
 
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -98,7 +107,7 @@ def base_failed(counts: Column) -> Column:
 
 def rule_value(rule: str, counts: Column) -> Column:
     """The ratio a rule looks at; null for a text without words."""
-    top, bottom = (part.strip() for part in RULES[rule][0].split("/"))
+    top, bottom = (part.strip() for part in RULES[rule].split("/"))
     factor, _, field = top.rpartition("*")
     return F.lit(float(factor or 1)) * counts[field.strip()] / F.nullif(counts[bottom], F.lit(0))
 
@@ -142,7 +151,8 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, key: str
     `counted` holds `key`, `stratum` and the struct `counts`; `labels` holds `key` and
     `quality` (1 good, 0 bad; null labels and keys are left out, repeated labels count
     once, and a document with contradicting labels counts as good). Documents that the
-    base rules reject don't count: the guarantee is about what the cutoffs add.
+    base rules reject don't count: the guarantee is about what the cutoffs add. A rule that
+    rejects none of the bad documents is left out, which can only keep more.
     """
     marked = labels.where(F.col("quality").isNotNull()).groupBy(F.col(key).alias("key_")).agg(F.max("quality").alias("good_"))
     known = (
@@ -150,28 +160,35 @@ def choose_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str, key: str
         .select(F.col(key).alias("key_"), F.col(stratum).alias("stratum"), "counts")
         .join(marked, "key_")
     )
-    # Per rule, a document counts for its highest exceeded cutoff; sums over higher
-    # cutoffs then give what each cutoff rejects, from a handful of rows per stratum.
-    tries = []
-    for rule, (_, cutoffs) in RULES.items():
-        value = rule_value(rule, F.col("counts"))
-        for cutoff in cutoffs:
-            tries.append((rule, cutoff, value > cutoff))
-    sums = [F.sum((hit & (F.col("good_") == good)).cast("long")).alias(f"{'bad' if good == 0 else 'good'}_{i}") for i, (_, _, hit) in enumerate(tries) for good in (0, 1)]
-    per = known.groupBy("stratum").agg(F.sum((F.col("good_") == 1).cast("long")).alias("n_good"), *sums)
-    tests = F.array(*(
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"good_{i}").alias("k"), F.col(f"bad_{i}").alias("bad"))
-        for i, (rule, cutoff, _) in enumerate(tries)
-    ))
-    share = risk.max_false_rejection / len(RULES)
+    # Settings only get stricter: a document that one rejects is rejected by all later ones.
+    hits = [F.coalesce(rule_value(rule, F.col("counts")) > cutoff, F.lit(False)) for rule, cutoff in STEPS]
+    first = F.coalesce(*(F.when(hit, F.lit(i)) for i, hit in enumerate(hits)), F.lit(len(STEPS)))
+    good, count = F.col("good_") == 1, lambda hit: F.sum(hit.cast("long"))
+    per = known.withColumn("first_", first).groupBy("stratum").agg(
+        count(good).alias("n_good"),
+        *(count(good & (F.col("first_") <= i)).alias(f"good_{i}") for i in range(len(STEPS))),
+        *(count(~good & (F.col("first_") <= i)).alias(f"bad_{i}") for i in range(len(STEPS))),
+        *(count(~good & hit).alias(f"own_{i}") for i, hit in enumerate(hits)),
+    )
+    settings = []
+    for i in range(len(STEPS)):
+        last = {rule: (j, cutoff) for j, (rule, cutoff) in enumerate(STEPS[: i + 1])}
+        limits = F.array(*(
+            F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"own_{j}").alias("own")) for rule, (j, cutoff) in last.items()
+        ))
+        settings.append(F.struct(F.lit(i).alias("step"), F.col(f"good_{i}").alias("k"), F.col(f"bad_{i}").alias("bad"), limits.alias("limits")))
     n_strata = per.agg(F.greatest(F.count("*"), F.lit(1)).alias("n_strata"))
+    # The rejected good documents never decrease along the series, and neither does the tail:
+    # the settings that pass are those before the first that fails.
     return (
         per.crossJoin(F.broadcast(n_strata))  # one row
-        .select("stratum", "n_good", "n_strata", F.inline(tests))
-        .where("bad > 0")
-        .where(binomial_tail(F.col("k"), F.col("n_good"), share) <= risk.alpha / (len(tries) * F.col("n_strata")))
-        .groupBy("stratum", "rule")
-        .agg(F.max_by("cutoff", F.struct(F.col("bad") - F.col("k"), "cutoff")).alias("cutoff"))
+        .select("stratum", "n_good", "n_strata", F.inline(F.array(*settings)))
+        .where(binomial_tail(F.col("k"), F.col("n_good"), risk.max_false_rejection) <= risk.alpha / F.col("n_strata"))
+        .groupBy("stratum")
+        .agg(F.max_by("limits", F.struct(F.col("bad") - F.col("k"), -F.col("step"))).alias("limits"))
+        .select("stratum", F.inline("limits"))
+        .where("own > 0")
+        .drop("own")
     )
 
 
