@@ -10,7 +10,9 @@ blocks, each block asks once for the pairs it holds, and the answers meet it aga
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +44,27 @@ def align_ids(a: list[int], b: list[int], size_a: list[int], size_b: list[int])
     `size_a` and `size_b` hold the number of bytes of each id.
     """
     groups, links = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = size_a[a[0]], size_b[b[0]]
-    while True:
-        links += a[i], b[j]
-        side = end_a - end_b
-        if side == 0:
-            groups.append(f"{','.join(map(str, a[first_i:i + 1]))}|{','.join(map(str, b[first_j:j + 1]))}")
-            first_i, first_j = i + 1, j + 1
-            if first_i == len(a):
-                return groups, links
-        if side <= 0:
-            i += 1
-            end_a += size_a[a[i]]
-        if side >= 0:
+    i = j = first_i = first_j = ahead = 0
+    # `ahead` is how much further than token j token i ends.
+    for x in a:
+        ahead += size_a[x]
+        i += 1
+        while ahead > 0:
+            y = b[j]
+            links += x, y
+            ahead -= size_b[y]
             j += 1
-            end_b += size_b[b[j]]
+        if ahead < 0:
+            # Token j - 1 reaches into the next token as well.
+            j -= 1
+            ahead += size_b[b[j]]
+            continue
+        if i - first_i == j - first_j == 1:
+            groups.append(f"{x}|{y}")
+        else:
+            groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
+        first_i, first_j = i, j
+    return groups, links
 
 
 class Aligner:
@@ -88,9 +95,9 @@ class Aligner:
         self.known: dict[tuple[bytes, bytes], tuple[int, str, bytes]] = {}
 
     def _window(self, key: tuple[bytes, bytes]) -> tuple[int, str, bytes]:
-        a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in key)
+        a, b = (array("I", ids).tolist() for ids in key)
         groups, links = align_ids(a, b, self.size_a, self.size_b)
-        found = len(groups), ";".join(groups), np.array(links, np.uint32).tobytes()
+        found = len(groups), ";".join(groups), array("I", links).tobytes()
         if len(a) + len(b) <= KEPT_IDS:
             if len(self.known) >= KEPT_WINDOWS:
                 self.known.clear()
@@ -113,11 +120,9 @@ class Aligner:
         cut = self.spaced[0][a[shared]] & self.spaced[1][b[other[shared - 1] + 1]]
         cuts_a = [0, *(4 * shared[cut]).tolist(), 4 * len(a)]
         cuts_b = [0, *(4 * (other[shared[cut] - 1] + 1)).tolist(), 4 * len(b)]
-        raw_a, raw_b, known = a.tobytes(), b.tobytes(), self.known
-        windows = []
-        for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = raw_a[i:j], raw_b[k:m]
-            windows.append(known.get(key) or self._window(key))
+        raw_a, raw_b = a.tobytes(), b.tobytes()
+        keys = list(zip([raw_a[i:j] for i, j in pairwise(cuts_a)], [raw_b[i:j] for i, j in pairwise(cuts_b)]))
+        windows = [found or self._window(key) for found, key in zip(map(self.known.get, keys), keys)]
         numbers, groups, links = zip(*windows)
         pairs, times = np.unique(np.frombuffer(b"".join(links), np.uint64), return_counts=True)
         return len(a), len(b), sum(numbers), int(times.sum()), ";".join(groups), pairs.tobytes(), times.astype(np.uint32).tobytes()
