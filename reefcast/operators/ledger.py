@@ -69,7 +69,11 @@ def rows_of_files(files: DataFrame, ledger_lines: DataFrame, columns: Sequence[s
     ledger, and only the needed columns are shuffled. `files` may carry a broadcast hint.
     """
     values = list(_VALUE_COLUMNS if columns is None else [c for c in _VALUE_COLUMNS if c in columns])
-    rows = ledger_lines.select(*_ROW_KEY, *values).join(files.select("file_id", "branch_id"), "file_id").distinct()
+    return dated(ledger_lines.select(*_ROW_KEY, *values).join(files.select("file_id", "branch_id"), "file_id").distinct())
+
+
+def dated(rows: DataFrame) -> DataFrame:
+    """Adds `sale_time`, from `sale_ts` or else the parsed `sale_text`, and its `date_status`."""
     parsed = parse_sale_text("sale_text")
     return rows.withColumn(
         "sale_time", F.coalesce(F.col("sale_ts"), parsed)
