@@ -96,11 +96,12 @@ def _fit_group(keys: Sequence[str], fixed_params: tuple[float, float, float] | N
         first = pdf.iloc[0]
         m = int(first["season_period"])
         trend, season = str(first["trend_form"]), str(first["season_form"])
-        if fixed_params is None:
-            model = hw.fit(y, m, trend, season)
-        else:
-            model = hw.fixed(y, m, trend, season, *fixed_params)
         row = {k: first[k] for k in key_list}
+        try:
+            model = hw.fit(y, m, trend, season) if fixed_params is None else hw.fixed(y, m, trend, season, *fixed_params)
+        # A series that no finite model fits keeps its row, without a model.
+        except (ValueError, np.linalg.LinAlgError):
+            return pd.DataFrame([row], columns=key_list + model_names)
         values = {
             "alpha": model.alpha,
             "beta": model.beta,

@@ -17,13 +17,12 @@ With `l`, `b` the previous level and trend and `s` the seasonal term one period
 and the h-step forecast from the final state is (l + h b | l b^h) then plus or times
 the ((h − 1) mod m)-th of the last m seasonal terms, oldest first.
 
-The fit minimises the sum of squared one-step errors over α, β, γ and the initial
-level and trend, subject to 0 ≤ β ≤ α ≤ 1 and 0 ≤ γ ≤ 1 − α: a coarse grid over the
-smoothing parameters, evaluated for all grid points at once, then cycles of a
-shrinking pattern search around the best point and sweeps over the initial seasonal
-terms, each sweep evaluating every single-term move in one vectorised run. Every
-candidate runs the same recurrence, so the reported SSE and final state are exactly
-what the reported parameters and start give.
+The fit minimises the sum of squared one-step errors over α, β, γ and the whole initial
+state, subject to 0 ≤ β ≤ α ≤ 1 and 0 ≤ γ ≤ 1 − α. A coarse grid over the smoothing
+parameters gives starting points, from which damped least-squares steps (Levenberg-Marquardt)
+change all parameters at once until the error no longer falls. The parameters are expressed as
+α, β/α and γ/(1 − α), each between 0 and 1. Every candidate runs the same recurrence, so the
+reported SSE and final state are exactly what the reported parameters and start give.
 """
 
 from __future__ import annotations
@@ -49,6 +48,7 @@ class HoltWintersFit:
     season: np.ndarray
     sse: float
     fitted: np.ndarray
+    theta: np.ndarray | None = None
 
 
 def two_season_start(y: np.ndarray, m: int, trend: str, season: str) -> tuple[float, float, np.ndarray]:
@@ -141,118 +141,143 @@ def forecast(level: float, slope: float, season: np.ndarray, steps: int, trend:
     return base + terms if seasonal == ADD else base * terms
 
 
-def _project(a: np.ndarray, b: np.ndarray, c: np.ndarray):
-    a = np.clip(a, 0.0, 1.0)
-    b = np.clip(b, 0.0, a)
-    c = np.clip(c, 0.0, 1.0 - a)
-    return a, b, c
-
-
 def _clean(sse: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(sse), sse, np.inf)
 
 
-def _pattern_search(y, m, trend, season, theta, season0, best_sse, steps, rounds):
-    """Shrinking pattern search over (α, β, γ, level, trend), all neighbours at once."""
-    offsets = np.array(np.meshgrid(*[np.array([-1.0, 0.0, 1.0])] * 5, indexing="ij")).reshape(5, -1).T
+def _run_all(y, m, trend, season, theta, keep_fitted=False):
+    """`run` for rows of (α, β/α, γ/(1 − α), level, trend, m seasonal terms)."""
+    a = theta[:, 0]
+    return run(y, m, trend, season, a, theta[:, 1] * a, theta[:, 2] * (1 - a), theta[:, 3], theta[:, 4], theta[:, 5:], keep_fitted)
+
+
+# Damping factors tried at once in each step, relative to the last one that was best.
+_DAMPING = np.array([1e-3, 1e-2, 0.1, 0.5, 2.0, 10.0, 100.0, 1e4])
+
+
+def _step(theta, square, pull, spread, free, low, high):
+    """`theta` after solving for the free parameters; those that would pass a bound stop at it."""
+    step = np.zeros(theta.size)
+    free = free.copy()
+    while free.any():
+        step[free] = np.linalg.solve(square[np.ix_(free, free)], pull[free] - square[np.ix_(free, ~free)] @ step[~free])
+        moved = theta + step * spread
+        past = free & ((moved < low) | (moved > high))
+        if not past.any():
+            break
+        step[past] = (np.clip(moved, low, high) - theta)[past] / spread[past]
+        free &= ~past
+    return np.clip(theta + step * spread, low, high)
+
+
+def _refine(y, m, trend, season, theta, sse, rounds=120, tolerance=1e-6):
+    """Damped least-squares steps from `theta` until two in a row gain next to nothing."""
+    n = theta.size
+    low, high = np.full(n, -np.inf), np.full(n, np.inf)
+    low[:3], high[:3] = 0.0, 1.0
+    level = max(abs(theta[3]), 1e-9)
+    spread = np.full(n, level if season == ADD else 1.0)
+    spread[:5] = 1.0, 1.0, 1.0, level, level if trend == ADD else 1.0
+    damping, idle = 1e-2, 0
     for _ in range(rounds):
-        cand = theta + offsets * steps
-        ca, cb, cg = _project(cand[:, 0], cand[:, 1], cand[:, 2])
-        sse = _clean(run(y, m, trend, season, ca, cb, cg, cand[:, 3], cand[:, 4], season0)[0])
-        i = int(np.argmin(sse))
-        if sse[i] < best_sse:
-            best_sse = float(sse[i])
-            theta = np.array([ca[i], cb[i], cg[i], cand[i, 3], cand[i, 4]])
-        else:
-            steps = steps / 2.0
-            if np.all(steps[:3] < 1e-6):
-                break
-    return theta, best_sse, steps
-
-
-def _season_sweeps(y, m, trend, season, theta, season0, best_sse, span, sweeps):
-    """Moves of the seasonal start: every single-term move is evaluated in one run; the
-    best per term are then tried together, and the better of that joint move and the
-    best single move is kept. The move size halves when nothing improves."""
-    deltas = np.array([-2.0, -1.0, -0.5, 0.5, 1.0, 2.0])
-    d = deltas.size
-    rows = np.arange(m * d)
-    term = np.repeat(np.arange(m), d)
-    for _ in range(sweeps):
-        step = deltas * span
-        cand = np.repeat(season0[None, :], m * d, axis=0)
-        cand[rows, term] += np.tile(step, m)
-        sse = _clean(run(y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], cand)[0])
-        per_term = sse.reshape(m, d)
-        best_move = per_term.argmin(axis=1)
-        gains = per_term[np.arange(m), best_move] < best_sse
-        joint = season0.copy()
-        joint[gains] += step[best_move[gains]]
-        joint_sse = _clean(run(y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], joint)[0])[0]
-        i = int(np.argmin(sse))
-        if joint_sse < min(best_sse, sse[i]):
-            season0, best_sse = joint, float(joint_sse)
-        elif sse[i] < best_sse:
-            season0, best_sse = cand[i].copy(), float(sse[i])
+        # Slopes of all predictions, by a small step inwards in each parameter.
+        small = np.where(theta + 1e-7 * spread > high, -1e-7, 1e-7) * spread
+        fitted = _run_all(y, m, trend, season, np.vstack([theta, theta + np.diag(small)]), True)[4]
+        with np.errstate(all="ignore"):
+            slopes = ((fitted[1:] - fitted[0]) / small[:, None] * spread[:, None]).T
+            pull, square = slopes.T @ (y - fitted[0]), slopes.T @ slopes
+        if not (np.isfinite(square).all() and np.isfinite(pull).all()):
+            break
+        free = ~((theta <= low) & (pull < 0) | (theta >= high) & (pull > 0))
+        weight = np.diag(np.diag(square) + 1e-9 * np.trace(square) / n + 1e-300)
+        tried = np.array([_step(theta, square + factor * weight, pull, spread, free, low, high) for factor in damping * _DAMPING])
+        errors = _clean(_run_all(y, m, trend, season, tried)[0])
+        best = int(np.argmin(errors))
+        idle = idle + 1 if errors[best] >= sse * (1 - tolerance) else 0
+        if errors[best] < sse:
+            theta, sse = tried[best], float(errors[best])
+            damping = float(np.clip(damping * _DAMPING[best], 1e-10, 1e6))
         else:
-            span /= 2.0
-            if span < 1e-9:
-                break
-    return season0, best_sse, span
+            damping *= 1e3
+        if idle == 2:
+            break
+    return theta, sse
 
 
-def fit(
-    y: np.ndarray,
-    m: int,
-    trend: str,
-    season: str,
-    grid_step: float = 0.05,
-    search_rounds: int = 40,
-    cycles: int = 2,
-    season_sweeps: int = 12,
-) -> HoltWintersFit:
-    """Least-squares Holt-Winters fit of one series (see the module docstring)."""
-    y = np.asarray(y, dtype=float)
-    l0, b0, s0 = two_season_start(y, m, trend, season)
+def _smooth_start(y: np.ndarray, m: int, trend: str, season: str) -> tuple[float, float, np.ndarray]:
+    """Initial state from all weeks: a straight or exponential line, and the mean of each season's week."""
+    t = np.arange(1, y.size + 1)
+    slope, level = np.polyfit(t, y if trend == ADD else np.log(np.maximum(y, 1e-9)), 1)
+    line = level + slope * t
+    line = line if trend == ADD else np.exp(line)
+    rest = y - line if season == ADD else y / np.where(line == 0, 1e-9, line)
+    terms = np.array([rest[i::m].mean() for i in range(m)])
+    return (level, slope, terms) if trend == ADD else (float(np.exp(level)), float(np.exp(slope)), terms)
 
-    # 1. Grid over the smoothing parameters within the constraints, start fixed.
-    ticks = np.round(np.arange(0.0, 1.0 + 1e-9, grid_step), 10)
-    aa, bb, cc = np.meshgrid(ticks, ticks, ticks, indexing="ij")
-    ok = (bb <= aa + 1e-12) & (cc <= 1.0 - aa + 1e-12)
-    ga, gb, gc = _project(aa[ok], bb[ok], cc[ok])
-    sse = _clean(run(y, m, trend, season, ga, gb, gc, l0, b0, s0)[0])
-    best = int(np.argmin(sse))
-    theta = np.array([ga[best], gb[best], gc[best], l0, b0])
-    best_sse = float(sse[best])
-    season0 = np.asarray(s0, dtype=float).copy()
-
-    # 2. Alternate a pattern search over (α, β, γ, level, trend) with moves of the
-    #    seasonal start.
-    scale_l = max(abs(l0), 1e-9)
-    scale_b = max(abs(b0), 1e-9) if trend == MUL else max(abs(b0), scale_l * 1e-3)
-    steps = np.array([grid_step, grid_step, grid_step, 0.05 * scale_l, 0.05 * scale_b])
-    span = float(np.std(season0)) * 0.2 if season == ADD else 0.01
-    span = span if span > 0 else max(abs(l0), 1.0) * 0.01
-    for _ in range(cycles):
-        theta, best_sse, steps = _pattern_search(y, m, trend, season, theta, season0, best_sse, steps, search_rounds)
-        season0, best_sse, span = _season_sweeps(y, m, trend, season, theta, season0, best_sse, span, season_sweeps)
-        steps = np.maximum(steps, np.array([grid_step, grid_step, grid_step, 0.05 * scale_l, 0.05 * scale_b]) / 8)
 
-    sse, level, slope, season_out, fitted = run(
-        y, m, trend, season, theta[0], theta[1], theta[2], theta[3], theta[4], season0, keep_fitted=True
-    )
+def _grid_starts(y, m, trend, season, step=0.1):
+    """The best grid point of each third of the range of α, from both initial states."""
+    ticks = np.linspace(0.0, 1.0, round(1 / step) + 1)
+    grid = np.array(np.meshgrid(ticks, ticks, ticks, indexing="ij")).reshape(3, -1).T
+    third = np.minimum((grid[:, 0] * 3).astype(int), 2)
+    starts = []
+    for l0, b0, s0 in (two_season_start(y, m, trend, season), _smooth_start(y, m, trend, season)):
+        theta = np.column_stack([grid, np.tile([l0, b0, *s0], (len(grid), 1))])
+        sse = _clean(_run_all(y, m, trend, season, theta)[0])
+        best = [np.flatnonzero(third == t)[np.argmin(sse[third == t])] for t in range(3)]
+        starts += [(theta[i], float(sse[i])) for i in best]
+    return starts
+
+
+# Smoothing parameters (α, β/α, γ/(1 − α)) away from the bounds, where steps can get stuck.
+_INSIDE = np.array([[0.1, 0.1, 0.1], [0.3, 0.03, 0.3], [0.7, 0.1, 0.1], [0.03, 0.5, 0.03]])
+
+
+def _from_inside(y, m, trend, season, theta, sse):
+    """Starts again from near the best initial state with other smoothing, and keeps what is better.
+
+    Level and seasonal terms start up to 5 % off, always by the same numbers.
+    """
+    shifts = np.random.default_rng(1)
+    for inside in _INSIDE:
+        again = theta * shifts.uniform(0.95, 1.05, theta.size)
+        again[:3], again[4] = inside, theta[4]
+        start = float(_clean(_run_all(y, m, trend, season, again[None, :])[0])[0])
+        if np.isfinite(start):
+            theta, sse = min((theta, sse), _refine(y, m, trend, season, again, start), key=lambda found: found[1])
+    return theta
+
+
+def fit(y: np.ndarray, m: int, trend: str, season: str, start: np.ndarray | None = None) -> HoltWintersFit:
+    """Least-squares Holt-Winters fit of one series (see the module docstring).
+
+    `start` (a fit's `theta`) replaces the grid, for a series that differs little from one
+    fitted before.
+    """
+    y = np.asarray(y, dtype=float)
+    if start is None:
+        starts = _grid_starts(y, m, trend, season)
+    else:
+        starts = [(start, float(_clean(_run_all(y, m, trend, season, start[None, :])[0])[0]))]
+    refined = [_refine(y, m, trend, season, theta, sse) for theta, sse in starts if np.isfinite(sse)]
+    if not refined:
+        raise ValueError("no finite fit")
+    theta, best = min(refined, key=lambda found: found[1])
+    theta = _from_inside(y, m, trend, season, theta, best) if start is None else theta
+    sse, level, slope, season_out, fitted = _run_all(y, m, trend, season, theta[None, :], True)
     return HoltWintersFit(
         alpha=float(theta[0]),
-        beta=float(theta[1]),
-        gamma=float(theta[2]),
+        beta=float(theta[1] * theta[0]),
+        gamma=float(theta[2] * (1 - theta[0])),
         init_level=float(theta[3]),
         init_trend=float(theta[4]),
-        init_season=season0,
+        init_season=theta[5:],
         level=float(level[0]),
         trend=float(slope[0]),
         season=season_out[0],
         sse=float(sse[0]),
         fitted=fitted[0],
+        theta=theta,
     )
 
 

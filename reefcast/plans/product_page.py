@@ -61,12 +61,13 @@ def build_product_page(
     bands = R.rfm_bands(rfm, edges, categories)
     summary = R.category_summary(rfm, categories)
     z = R.standardize_rfm(rfm, categories)
-    curve = cl.cost_curve(z)
+    found = cl.clusterings(z)
     if share:
-        curve = materialize(curve)
+        found = materialize(found)
+    curve = found.drop("centres")
     elbow = cl.elbow_k(curve)
-    status = cl.segment_group_status(branches, z, elbow, categories)
-    assigned = cl.kmeans_assign(z, elbow)
+    status = cl.segment_group_status(branches, rfm, elbow, categories)
+    assigned = cl.kmeans_assign(z, found, elbow)
     if share:
         assigned = materialize(assigned)
     profiles = sg.cluster_profiles(assigned, rfm)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reefcast.operators import backtest as BT
 from reefcast.operators import clustering as cl
 from reefcast.operators import forecast as fc
 from reefcast.operators.forecast_sql import FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA
@@ -22,6 +23,7 @@ from reefcast.operators import segments as sg
 from reefcast.operators import series as S
 from reefcast.operators import timeline as TL
 from reefcast.plans import ingest as IN
+from reefcast.plans import outlook as OL
 from reefcast.plans import product_page as PP
 from reefcast.plans import refresh as RF
 from reefcast.plans import sales_page as SP
@@ -182,6 +184,16 @@ def holt_winters_fixed(
     return result.rows.where(F.col("status") == S.OK).select("branch_id", "part", "step", "week_end", "predicted")
 
 
+def backtest_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    t, filled = _filled(spark, folder)
+    return BT.backtest_forecasts(t.branches, filled)
+
+
+def forecast_coming_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    t, ledger = _series_ledger(spark, folder)
+    return OL.forecast_coming_weeks(t.branches, ledger, run_folder(spark, "forecast_coming_weeks"))
+
+
 def branch_kpis(spark: SparkSession, folder: str) -> DataFrame:
     _, filled, result = _forecast(spark, folder)
     return K.branch_kpis(filled, result.rows)
@@ -254,7 +266,7 @@ def _page(spark: SparkSession, folder: str) -> PP.ProductPage:
 
 
 def cost_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return cl.cost_curve(standardize_rfm(spark, folder))
+    return cl.clusterings(standardize_rfm(spark, folder)).drop("centres")
 
 
 def elbow_k(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,18 @@ def test_fit_respects_constraints_and_reproduces_its_sse():
     assert model.sse <= start.sse + 1e-9
 
 
+def test_fit_ends_where_a_new_search_gains_nothing():
+    rng = np.random.default_rng(8)
+    t = np.arange(150)
+    y = (900 + 4 * t) * (1 + 0.3 * np.sin(2 * np.pi * t / 13)) * (1 + 0.1 * rng.standard_normal(t.size))
+    for trend, season in (("add", "mul"), ("mul", "add")):
+        model = hw.fit(y, 13, trend, season)
+        for _ in range(3):
+            near = model.theta * rng.uniform(0.98, 1.02, model.theta.size)
+            near[:3], near[4] = np.clip(near[:3], 0, 1), model.theta[4]
+            assert hw.fit(y, 13, trend, season, near).sse > model.sse * (1 - 1e-4)
+
+
 def _series(spark, branch: int, values):
     start = dt.date(2021, 1, 10)
     rows = [(branch, start + dt.timedelta(days=7 * i), float(v), 1, False) for i, v in enumerate(values)]

@@ -107,25 +107,28 @@ def _nine(spark):
     )
 
 
-def test_kmeans_kernel_separated_clusters_and_costs():
+def test_kmeans_finds_separated_clusters_in_any_order():
     pts = np.array(NINE, dtype=float)
     z = (pts - pts.mean(axis=0)) / pts.std(axis=0)
-    costs = km.cost_curve(z, 9)
-    assert costs[0] == pytest.approx(27.0)
-    assert costs[2] == pytest.approx(0.355453, abs=1e-6)
-    labels, centres, _ = km.kmeans(z, 3)
-    assert list(labels) == [0, 0, 0, 1, 1, 1, 2, 2, 2]
+    found = km.cluster(z, np.ones(9), 12)
+    assert [k for k, _, _ in found] == list(range(1, 10))
+    costs = [cost for _, cost, _ in found]
+    assert costs[0] == pytest.approx(27.0) and costs[2] == pytest.approx(0.355453, abs=1e-6) and costs[8] == pytest.approx(0.0)
+    assert np.allclose(found[2][2], [z[i : i + 3].mean(axis=0) for i in (0, 3, 6)])
     shuffled = np.random.default_rng(5).permutation(9)
-    labels2, _, cost2 = km.kmeans(z[shuffled], 3)
-    assert list(labels2) == [labels[i] for i in shuffled]
-    assert cost2 == pytest.approx(costs[2])
+    assert km.cluster(z[shuffled], np.ones(9), 12) == found
 
 
-def test_equal_points_share_a_cluster_and_k_is_capped():
-    pts = np.array([[0.0, 0.0, 0.0]] * 4 + [[1.0, 1.0, 1.0]] * 3)
-    labels, centres, cost = km.kmeans(pts, 5)
-    assert len(set(labels)) == 2 and cost == pytest.approx(0.0)
-    assert len(set(labels[:4])) == 1 and len(set(labels[4:])) == 1
+def test_runs_end_where_no_point_is_nearer_another_mean():
+    rng = np.random.default_rng(2)
+    x = np.unique(rng.normal(size=(400, 3)).round(1), axis=0)
+    weights = rng.integers(1, 9, len(x)).astype(float)
+    for k, cost, centres in km.cluster(x, weights, 10):
+        distance = km.square_distances(x, np.array(centres))
+        label = distance.argmin(axis=1)
+        assert set(label) == set(range(k))
+        means = [np.average(x[label == j], axis=0, weights=weights[label == j]) for j in range(k)]
+        assert np.allclose(means, centres) and cost == pytest.approx((weights * distance.min(axis=1)).sum())
 
 
 def test_elbow_rule(spark):
@@ -144,7 +147,7 @@ def test_elbow_rule(spark):
 def test_segments_of_nine_products(spark):
     rfm = _nine(spark)
     z = R.standardize_rfm(rfm)
-    assigned = cl.kmeans_assign(z, 3)
+    assigned = cl.kmeans_assign(z, cl.clusterings(z), 3)
     clusters = {r["product_name"]: r["cluster"] for r in assigned.collect()}
     assert [clusters[f"p{i}"] for i in range(9)] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
     profiles = {r["cluster"]: r for r in sg.cluster_profiles(assigned, rfm).collect()}
@@ -174,29 +177,23 @@ def test_shared_legends_merge_in_shares_and_resolve_to_highest_cluster(spark):
     assert resolved == {"same": (2, 1), "other": (1, 0)}
 
 
-def test_large_groups_take_the_distributed_path_with_the_same_result(spark):
-    rfm = _nine(spark)
-    z = R.standardize_rfm(rfm)
-    in_task = {r["k"]: r["cost"] for r in cl.cost_curve(z).collect()}
-    spread = {r["k"]: r["cost"] for r in cl.cost_curve(z, max_task_points=3).collect()}
-    assert sorted(spread) == list(range(1, 10))
-    assert spread[1] == pytest.approx(27.0)
-    assert spread[3] == pytest.approx(in_task[3], rel=1e-9)
-    assigned = {r["product_name"]: (r["cluster"], r["cost"]) for r in cl.kmeans_assign(z, 3, max_task_points=3).collect()}
-    assert [assigned[f"p{i}"][0] for i in range(9)] == [0, 0, 0, 1, 1, 1, 2, 2, 2]
-    assert assigned["p0"][1] == pytest.approx(0.355453, abs=1e-6)
+Z_SCHEMA = "branch_id bigint, category string, product_name string, z_recency double, z_frequency double, z_monetary double"
 
 
-def test_distributed_assignment_is_a_fixed_point(spark):
+def test_groups_cut_into_blocks_give_the_same_clusters(spark):
+    """One group of close points and a far one, one of few distinct points, one without spread."""
     rng = np.random.default_rng(11)
-    pts = np.vstack([rng.normal(c, 0.3, size=(40, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 4, 2), (5, 5, 5))])
-    rows = [(1, "Ikan", f"p{i}", float(a), float(b), float(c)) for i, (a, b, c) in enumerate(pts)]
-    z = spark.createDataFrame(rows, "branch_id bigint, category string, product_name string, z_recency double, z_frequency double, z_monetary double")
-    got = cl.kmeans_assign(z, 4, max_task_points=10).toPandas().sort_values("product_name", key=lambda s: s.str[1:].astype(int))
-    labels = got["cluster"].to_numpy()
-    x = got[["z_recency", "z_frequency", "z_monetary"]].to_numpy()
-    centres = np.array([x[labels == j].mean(axis=0) for j in range(4)])
-    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    assert (d[np.arange(len(x)), labels] <= d.min(axis=1) + 1e-9).all()
-    assert len(set(labels)) == 4
-    assert got["cost"].iloc[0] == pytest.approx(float(d[np.arange(len(x)), labels].sum()), rel=1e-9)
+    rows = [(1, "Ikan", f"p{i}", *map(float, p)) for i, p in enumerate(rng.normal(0, 0.01, size=(600, 3)).round(4))]
+    rows += [(1, "Ikan", "far", 50.0, 50.0, 50.0), (1, "Ikan", "null", None, 0.0, 0.0)]
+    rows += [(2, "Ikan", f"q{i}", float(i % 3), 0.0, 0.0) for i in range(30)] + [(3, "Ikan", f"r{i}", 0.0, 0.0, 0.0) for i in range(4)]
+    z = spark.createDataFrame(rows, Z_SCHEMA)
+    whole = cl.clusterings(z, restarts=2).collect()
+    split = cl.clusterings(z, restarts=2, block_points=100).collect()
+    key = lambda r: (r["branch_id"], r["k"])
+    assert sorted(map(key, whole)) == sorted(map(key, split)) == [(1, k) for k in range(1, 11)] + [(2, 1), (2, 2), (2, 3), (3, 1)]
+    for a, b in zip(sorted(whole, key=key), sorted(split, key=key)):
+        assert a["cost"] == pytest.approx(b["cost"], rel=1e-9, abs=1e-9) and np.allclose(a["centres"], b["centres"])
+    assigned = cl.kmeans_assign(z, spark.createDataFrame(whole, cl.CLUSTERING_SCHEMA), 4)
+    sizes = {r["branch_id"]: r["n"] for r in assigned.groupBy("branch_id").agg(F.count_distinct("cluster").alias("n")).collect()}
+    assert sizes == {1: 4, 2: 3, 3: 1}
+    assert assigned.where("product_name = 'null'").isEmpty()
