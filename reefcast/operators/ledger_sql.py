@@ -4,7 +4,7 @@ Plain SQL over tables named branches, workbooks and ledger_lines (it runs in Duc
 written), used to check the Spark operators of `reefcast.operators.ledger`.
 """
 
-from reefcast.sources.scan_sql import READ_FILES_SQL
+from reefcast.sources.scan_sql import READ_FILES_SQL, SCAN_WORKBOOK_FILES_SQL
 
 # Distinct rows of the read workbooks with the parsed date and its status.
 READ_ROWS_SQL = f"""
@@ -105,3 +105,48 @@ SELECT s.file_id, s.branch_id, s.first_sale, s.last_sale, w.loaded_ts,
 FROM spans s JOIN workbooks w ON s.file_id = w.file_id
 WHERE w.loaded_ts > s.last_sale + INTERVAL 7 DAY
 """
+
+# Every spelling of a product with its most frequent one; outer spaces and case don't tell products apart.
+UNIFY_PRODUCT_NAMES_SQL = f"""
+WITH spelled AS (
+    SELECT category, product_name, count(*) AS lines, lower(trim(category)) AS c, lower(trim(product_name)) AS n
+    FROM ({CONFORM_LEDGER_SQL}) l WHERE category IS NOT NULL AND product_name IS NOT NULL
+    GROUP BY category, product_name
+)
+SELECT category, product_name, lines,
+       first_value(category) OVER best AS main_category, first_value(product_name) OVER best AS main_name,
+       CAST(sum(lines) OVER (PARTITION BY c, n) AS BIGINT) AS product_lines
+FROM spelled WINDOW best AS (PARTITION BY c, n ORDER BY lines DESC, category, product_name)
+"""
+
+# Sheet rows that differ between a saved workbook and its version before.
+WORKBOOK_CHANGES_SQL = f"""
+WITH versions AS (
+    SELECT s.branch_id, s.path, s.file_id, lag(s.file_id) OVER (PARTITION BY s.path ORDER BY w.modified_ts, s.file_id) AS old_file_id,
+           coalesce(list_contains(w.sheets, b.sheet_name), false) AS has_sheet
+    FROM ({SCAN_WORKBOOK_FILES_SQL}) s JOIN workbooks w ON s.file_id = w.file_id LEFT JOIN branches b ON s.branch_id = b.branch_id
+    WHERE s.status NOT LIKE 'skipped%'
+),
+r AS (
+    SELECT DISTINCT l.*, coalesce(sale_ts, CASE
+        WHEN regexp_full_match(trim(sale_text), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim(sale_text), '%Y-%m-%d')
+        WHEN regexp_full_match(trim(sale_text), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-5][0-9]:[0-5][0-9]')
+            THEN try_strptime(trim(sale_text), '%Y-%m-%d %H:%M:%S') END) AS t
+    FROM ledger_lines l JOIN versions v ON l.file_id = v.file_id WHERE v.has_sheet
+),
+later AS (SELECT v.file_id AS id, r.* FROM versions v JOIN r ON r.file_id = v.file_id WHERE v.old_file_id IS NOT NULL),
+earlier AS (SELECT v.file_id AS id, r.* FROM versions v JOIN r ON r.file_id = v.old_file_id),
+both_rows AS (
+    SELECT coalesce(n.id, o.id) AS id, coalesce(n.sheet_row, o.sheet_row) AS sheet_row,
+           CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           CASE WHEN n.id IS NULL THEN o.t ELSE n.t END AS t, o.profit AS old_profit, n.profit AS new_profit
+    FROM later n FULL JOIN earlier o ON n.id = o.id AND n.sheet_row = o.sheet_row
+    WHERE n.id IS NULL OR o.id IS NULL
+       OR (n.sale_ts, n.sale_text, n.product_code, n.product_name) IS DISTINCT FROM (o.sale_ts, o.sale_text, o.product_code, o.product_name)
+       OR (n.category, n.qty, n.revenue, n.profit) IS DISTINCT FROM (o.category, o.qty, o.revenue, o.profit)
+)
+SELECT v.branch_id, v.path, v.old_file_id, v.file_id, b.sheet_row, b.change,
+       CAST(date_trunc('week', b.t) AS DATE) + 6 AS week_end, b.old_profit, b.new_profit,
+       coalesce(b.new_profit, 0) - coalesce(b.old_profit, 0) AS profit_change
+FROM both_rows b JOIN versions v ON b.id = v.file_id
+"""

@@ -18,10 +18,12 @@ from reefcast.operators.forecast_sql import FIXED_ALPHA, FIXED_BETA, FIXED_GAMMA
 from reefcast.operators import holt_winters as hw
 from reefcast.operators import kpis as K
 from reefcast.operators import ledger as L
+from reefcast.operators import products as P
 from reefcast.operators import rfm as R
 from reefcast.operators import segments as sg
 from reefcast.operators import series as S
 from reefcast.operators import timeline as TL
+from reefcast.operators import versions as V
 from reefcast.plans import ingest as IN
 from reefcast.plans import outlook as OL
 from reefcast.plans import product_page as PP
@@ -99,6 +101,15 @@ def late_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return L.late_workbooks(t.workbooks, ledger)
 
 
+def workbook_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return V.workbook_changes(t.branches, t.workbooks, t.ledger_lines)
+
+
+def unify_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    return P.unify_product_names(_ledger(spark, folder, ("product_name", "category"))[1])
+
+
 # Weekly series.
 
 
@@ -260,6 +271,10 @@ def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
     return R.standardize_rfm(product_rfm(spark, folder))
 
 
+def product_band_history(spark: SparkSession, folder: str) -> DataFrame:
+    return P.product_band_history(_product_ledger(spark, folder)[1])
+
+
 def _page(spark: SparkSession, folder: str) -> PP.ProductPage:
     t, ledger = _product_ledger(spark, folder)
     return PP.build_product_page(t.branches, ledger)

@@ -20,6 +20,8 @@ CASES = {
     "duplicate_lines": ledger_sql.DUPLICATE_LINES_SQL,
     "category_spellings": ledger_sql.CATEGORY_SPELLINGS_SQL,
     "late_workbooks": ledger_sql.LATE_WORKBOOKS_SQL,
+    "workbook_changes": ledger_sql.WORKBOOK_CHANGES_SQL,
+    "unify_product_names": ledger_sql.UNIFY_PRODUCT_NAMES_SQL,
     "daily_totals": series_sql.DAILY_TOTALS_SQL,
     "weekly_mean": series_sql.WEEKLY_MEAN_SQL,
     "weekly_category_profit": series_sql.WEEKLY_CATEGORY_PROFIT_SQL,
