@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with the ids of their best segmentation."""
-    encoded = segmentation.encode(docs, segmentation.default_model())
+    encoded = segmentation.encode(docs, segmentation.default_model(), n=1)
     return encoded.withColumn("ids", F.col("segments")[0]["ids"]).drop("segments")
 
 
