@@ -90,25 +90,26 @@ def exact_quantiles(
     """Exact linearly interpolated quantiles of `v` per `keys`, without one-group buffers.
 
     For n sorted values and p, the edge is x_j + (h − j)(x_{j+1} − x_j) with
-    h = 1 + (n − 1)p and j = floor(h). The x_j are found by distributed selection: a
-    mergeable sketch (`percentile_approx`) gives each group about `buckets` value
-    ranges; counting values per range and a running sum over the ranges (a few hundred
-    rows per group) locate the ranges holding the wanted ranks; only those ranges are
-    ranked exactly, each in its own window partition. No task ever holds more than one
-    range of one group, however large the group. Returns keys and `q` (array over probs).
+    h = 1 + (n − 1)p and j = floor(h). The x_j are found by distributed selection over the
+    distinct values and their counts: a mergeable sketch (`percentile_approx`) gives each
+    group about `buckets` ranges of distinct values; the counts per range and their running
+    sum (a few hundred rows per group) locate the ranges holding the wanted ranks; only in
+    those are the counts added up value by value, each range in its own window partition. So
+    no task holds more than one range of one group, however large the group and however often
+    one value occurs. Returns keys and `q` (array over probs).
     """
     keys = list(keys)
-    # The input is read four times below; write it once so its lineage runs once.
-    long = materialize(long.select(*keys, "v"))
+    # Read four times below; written once so its lineage runs once.
+    long = materialize(long.groupBy(*keys, "v").agg(F.count("*").alias("times")))
     cuts = [i / buckets for i in range(1, buckets)]
     sketch = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("times").alias("n"),
         F.percentile_approx("v", cuts, 10 * buckets).alias("cuts"),
     )
     tagged = long.join(sketch.select(*keys, "cuts"), keys).select(
-        *keys, "v", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("bucket")
+        *keys, "v", "times", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("bucket")
     )
-    per_bucket = tagged.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    per_bucket = tagged.groupBy(*keys, "bucket").agg(F.sum("times").alias("cnt"))
     before = F.sum("cnt").over(
         Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -129,11 +130,12 @@ def exact_quantiles(
     located = wanted.join(per_bucket, keys).where(
         (F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("cnt"))
     ).select(*keys, "bucket", "before", "rank")
-    inside = tagged.join(located.select(*keys, "bucket", "before").distinct(), [*keys, "bucket"])
-    ranked = inside.withColumn(
-        "rank", F.col("before") + F.row_number().over(Window.partitionBy(*keys, "bucket").orderBy("v"))
-    )
-    picked = ranked.join(located.select(*keys, "rank"), [*keys, "rank"]).groupBy(*keys).agg(
+    inside = tagged.join(located.groupBy(*keys, "bucket", "before").agg(F.collect_list("rank").alias("ranks")), [*keys, "bucket"])
+    up_to = F.sum("times").over(Window.partitionBy(*keys, "bucket").orderBy("v"))
+    last = inside.withColumn("last", F.col("before") + up_to)
+    # Equal values hold the ranks up to `last`.
+    held = F.filter("ranks", lambda r: (r <= F.col("last")) & (r > F.col("last") - F.col("times")))
+    picked = last.select(*keys, "v", F.explode(held).alias("rank")).groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("x")
     )
     out = sketch.select(*keys, "n", F.array(*h).alias("h")).join(picked, keys)

@@ -33,6 +33,13 @@ def test_exact_quantiles_equal_numpy_linear(spark, groups, buckets):
         assert got[g] == pytest.approx(list(want), abs=1e-9)
 
 
+def test_quantiles_of_a_group_with_one_frequent_value(spark):
+    values = [7.0] * 900 + [float(v) for v in range(100)]
+    long = spark.createDataFrame([(1, v) for v in values], "g int, v double")
+    ((_, got),) = R.exact_quantiles(long, ["g"], (0.0, 0.004, 0.5, 0.95, 1.0)).collect()
+    assert got == pytest.approx(list(np.percentile(values, [0, 0.4, 50, 95, 100])))
+
+
 @SLOW
 @given(
     values=st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=500)), min_size=1, max_size=40),
