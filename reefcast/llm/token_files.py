@@ -47,7 +47,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary = self.tokenizer.get_vocab_size()
         # Ids of each word after a space; first words, without one, have a space at the end.
         self.words: dict[str, bytes] = {}
