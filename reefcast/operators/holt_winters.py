@@ -71,6 +71,19 @@ def two_season_start(y: np.ndarray, m: int, trend: str, season: str) -> tuple[fl
     return level, slope, terms
 
 
+def updated(obs, s, base, level, slope, alpha, beta, gamma, add_trend: bool, add_season: bool):
+    """Level, trend and seasonal term after `obs`; `base` is the level predicted for it."""
+    if add_season:
+        new_level = alpha * (obs - s) + (1.0 - alpha) * base
+        new_s = gamma * (obs - base) + (1.0 - gamma) * s
+    else:
+        new_level = alpha * obs / s + (1.0 - alpha) * base
+        new_s = gamma * obs / base + (1.0 - gamma) * s
+    if add_trend:
+        return new_level, beta * (new_level - level) + (1.0 - beta) * slope, new_s
+    return new_level, beta * new_level / level + (1.0 - beta) * slope, new_s
+
+
 def run(
     y: np.ndarray,
     m: int,
@@ -116,17 +129,7 @@ def run(
             sse += err * err
             if keep_fitted:
                 fitted[:, t] = pred
-            if add_season:
-                new_level = alpha * (obs - s) + (1.0 - alpha) * base
-                new_s = gamma * (obs - base) + (1.0 - gamma) * s
-            else:
-                new_level = alpha * obs / s + (1.0 - alpha) * base
-                new_s = gamma * obs / base + (1.0 - gamma) * s
-            if add_trend:
-                slope = beta * (new_level - level) + (1.0 - beta) * slope
-            else:
-                slope = beta * new_level / level + (1.0 - beta) * slope
-            level = new_level
+            level, slope, new_s = updated(obs, s, base, level, slope, alpha, beta, gamma, add_trend, add_season)
             buf[:, t % m] = new_s
     season_out = np.roll(buf, -(t_len % m), axis=1)
     return sse, level, slope, season_out, fitted

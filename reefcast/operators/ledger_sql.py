@@ -150,3 +150,59 @@ SELECT v.branch_id, v.path, v.old_file_id, v.file_id, b.sheet_row, b.change,
        coalesce(b.new_profit, 0) - coalesce(b.old_profit, 0) AS profit_change
 FROM both_rows b JOIN versions v ON b.id = v.file_id
 """
+
+# Sales entered in several workbooks count once; missing profits follow the product's median margin.
+REPAIR_LEDGER_SQL = f"""
+WITH l AS (SELECT * FROM ({CONFORM_LEDGER_SQL}) c),
+per_file AS (
+    SELECT branch_id, sale_time, product_code, product_name, category, qty, revenue, file_id, count(*) AS n, count(profit) AS known
+    FROM l WHERE sale_time IS NOT NULL GROUP BY ALL
+),
+sets AS (
+    SELECT *, row_number() OVER (PARTITION BY branch_id, sale_time, product_code, product_name, category, qty, revenue
+                                 ORDER BY n DESC, known DESC, file_id) AS place
+    FROM per_file
+),
+kept AS (
+    SELECT l.* FROM l WHERE sale_time IS NULL
+    UNION ALL
+    SELECT l.* FROM l JOIN sets s ON s.place = 1 AND l.file_id = s.file_id AND l.branch_id = s.branch_id AND l.sale_time = s.sale_time
+       AND (l.product_code, l.product_name, l.category) IS NOT DISTINCT FROM (s.product_code, s.product_name, s.category)
+       AND (l.qty, l.revenue) IS NOT DISTINCT FROM (s.qty, s.revenue)
+),
+margins AS (
+    SELECT branch_id, category, product_name, median(CAST(profit AS DOUBLE) / CAST(revenue AS DOUBLE)) AS margin
+    FROM kept WHERE category IS NOT NULL AND product_name IS NOT NULL AND profit IS NOT NULL AND revenue <> 0
+    GROUP BY branch_id, category, product_name
+)
+SELECT k.*, coalesce(CAST(profit AS DOUBLE), CAST(revenue AS DOUBLE) * margin) AS restated_profit,
+       profit IS NULL AND revenue IS NOT NULL AND margin IS NOT NULL AS is_estimated
+FROM kept k LEFT JOIN margins m ON k.branch_id = m.branch_id AND k.category = m.category AND k.product_name = m.product_name
+"""
+
+# Each product's part in a branch's change of profit from the year before.
+EXPLAIN_PROFIT_CHANGE_SQL = f"""
+WITH yearly AS (
+    SELECT branch_id, CAST(year(sale_time) AS INT) AS year, category, product_name, sum(coalesce(qty, 0)) AS units, sum(coalesce(restated_profit, 0)) AS profit
+    FROM ({REPAIR_LEDGER_SQL}) r WHERE sale_time IS NOT NULL GROUP BY ALL
+),
+later AS (SELECT * FROM yearly y WHERE (branch_id, year - 1) IN (SELECT (branch_id, year) FROM yearly)),
+earlier AS (SELECT * REPLACE (year + 1 AS year) FROM yearly y WHERE (branch_id, year + 1) IN (SELECT (branch_id, year) FROM yearly)),
+pairs AS (
+    SELECT coalesce(n.branch_id, o.branch_id) AS branch_id, CAST(coalesce(n.year, o.year) AS INT) AS year,
+           CASE WHEN n.branch_id IS NULL THEN o.category ELSE n.category END AS category,
+           CASE WHEN n.branch_id IS NULL THEN o.product_name ELSE n.product_name END AS product_name,
+           CAST(coalesce(o.units, 0) AS BIGINT) AS old_units, CAST(coalesce(n.units, 0) AS BIGINT) AS new_units,
+           coalesce(o.profit, 0) AS old_profit, coalesce(n.profit, 0) AS new_profit,
+           n.branch_id IS NULL OR o.branch_id IS NULL OR o.units <= 0 AS whole
+    FROM later n FULL JOIN earlier o ON n.branch_id = o.branch_id AND n.year = o.year
+     AND coalesce('=' || n.category, '') = coalesce('=' || o.category, '')
+     AND coalesce('=' || n.product_name, '') = coalesce('=' || o.product_name, '')
+),
+effects AS (
+    SELECT * EXCLUDE (whole), new_profit - old_profit AS change,
+           CASE WHEN whole THEN new_profit - old_profit ELSE (new_units - old_units) * old_profit / old_units END AS units_effect
+    FROM pairs
+)
+SELECT *, change - units_effect AS margin_effect FROM effects
+"""

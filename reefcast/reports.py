@@ -19,6 +19,9 @@ from reefcast.operators import holt_winters as hw
 from reefcast.operators import kpis as K
 from reefcast.operators import ledger as L
 from reefcast.operators import products as P
+from reefcast.operators import ranges as RG
+from reefcast.operators import repair as RP
+from reefcast.operators import restock as RS
 from reefcast.operators import rfm as R
 from reefcast.operators import segments as sg
 from reefcast.operators import series as S
@@ -28,6 +31,7 @@ from reefcast.plans import ingest as IN
 from reefcast.plans import outlook as OL
 from reefcast.plans import product_page as PP
 from reefcast.plans import refresh as RF
+from reefcast.plans import repair as RJ
 from reefcast.plans import sales_page as SP
 from reefcast.sources import headers as H
 from reefcast.sources import scan as SC
@@ -110,6 +114,10 @@ def unify_product_names(spark: SparkSession, folder: str) -> DataFrame:
     return P.unify_product_names(_ledger(spark, folder, ("product_name", "category"))[1])
 
 
+def explain_profit_change(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.explain_profit_change(RP.repaired(_ledger(spark, folder)[1]))
+
+
 # Weekly series.
 
 
@@ -205,6 +213,10 @@ def forecast_coming_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return OL.forecast_coming_weeks(t.branches, ledger, run_folder(spark, "forecast_coming_weeks"))
 
 
+def forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return RG.forecast_ranges(_forecast(spark, folder)[2])
+
+
 def branch_kpis(spark: SparkSession, folder: str) -> DataFrame:
     _, filled, result = _forecast(spark, folder)
     return K.branch_kpis(filled, result.rows)
@@ -275,6 +287,11 @@ def product_band_history(spark: SparkSession, folder: str) -> DataFrame:
     return P.product_band_history(_product_ledger(spark, folder)[1])
 
 
+def restock_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t, ledger = _ledger(spark, folder, ("product_name", "category", "qty"))
+    return RS.restock_forecast(t.branches, ledger)
+
+
 def _page(spark: SparkSession, folder: str) -> PP.ProductPage:
     t, ledger = _product_ledger(spark, folder)
     return PP.build_product_page(t.branches, ledger)
@@ -344,6 +361,10 @@ def ingest_ledgers(spark: SparkSession, folder: str) -> DataFrame:
     return IN.ingest_ledgers(_tables(spark, folder), run_folder(spark, "ingest_ledgers"))
 
 
+def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return RJ.repair_ledger(_ledger(spark, folder)[1], run_folder(spark, "repair_ledger"))
+
+
 def upsert_workbook_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Replays the whole listing one load year at a time; any batch size gives the same table."""
     return IN.upsert_workbook_versions(

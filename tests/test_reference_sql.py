@@ -22,6 +22,8 @@ CASES = {
     "late_workbooks": ledger_sql.LATE_WORKBOOKS_SQL,
     "workbook_changes": ledger_sql.WORKBOOK_CHANGES_SQL,
     "unify_product_names": ledger_sql.UNIFY_PRODUCT_NAMES_SQL,
+    "repair_ledger": ledger_sql.REPAIR_LEDGER_SQL,
+    "explain_profit_change": ledger_sql.EXPLAIN_PROFIT_CHANGE_SQL,
     "daily_totals": series_sql.DAILY_TOTALS_SQL,
     "weekly_mean": series_sql.WEEKLY_MEAN_SQL,
     "weekly_category_profit": series_sql.WEEKLY_CATEGORY_PROFIT_SQL,
