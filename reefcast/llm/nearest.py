@@ -21,9 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reefcast.llm.columns import read
+from reefcast.storage import materialize
 
 BLOCK = 8192
 QUERY_BLOCK = 1024
+# Query blocks that a task holds at a time.
+HELD = 32
 LEAF = 128
 # A node's vectors are covered by children of at most this share of its radius, but by no
 # more than so many of them: with hundreds of dimensions hardly any vector is near another.
@@ -144,7 +147,7 @@ def search(queries: CoverTree, data: CoverTree, best: Best) -> None:
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Packed cover trees of up to `size` vectors: dim, block."""
+    """Packed cover trees of up to `size` vectors of one length."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -152,7 +155,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
         def block(dim: int) -> pa.RecordBatch:
             parts = held.pop(dim)
             tree = cover_tree(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-            return pa.RecordBatch.from_arrays([pa.array([dim], pa.int32()), pa.array([pickle.dumps(tree)], pa.binary())], ["dim", "block"])
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tree)], pa.binary())], ["block"])
 
         for batch in batches:
             lengths = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
@@ -167,7 +170,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
         for dim in list(held):
             yield block(dim)
 
-    return vectors.mapInArrow(pack, "dim int, block binary")
+    return vectors.mapInArrow(pack, "block binary")
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = TOP, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -182,34 +185,45 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP, key: str =
     rows = vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & F.coalesce(usable, F.lit(False))).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("q")
     )
-    data = _blocks(rows.select("id", "v"), BLOCK).withColumnRenamed("block", "data")
+    data = _blocks(rows.select("id", "v"), BLOCK)
     queries = _blocks(rows.where("q").select("id", "v").repartition(F.floor(F.col("id") / (100 * QUERY_BLOCK))), QUERY_BLOCK)
-    numbered = queries.withColumn("query", F.xxhash64("block"))
+    queries = materialize(queries)
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, -(-queries.count() // HELD))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, tree, best = None, None, None
+        now, held = None, []
 
-        def found() -> pa.RecordBatch:
-            kept = np.isfinite(best.scores)
-            ids = np.broadcast_to(tree.ids[:, None], kept.shape)
-            return pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(best.ids[kept]), pa.array(best.scores[kept].astype(np.int64))], ["query_id", "vec_id", "score"])
+        def found() -> Iterator[pa.RecordBatch]:
+            for tree, best in held:
+                kept = np.isfinite(best.scores)
+                ids = np.broadcast_to(tree.ids[:, None], kept.shape)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[kept]), pa.array(best.ids[kept]), pa.array(best.scores[kept].astype(np.int64))], ["query_id", "vec_id", "score"])
 
         for batch in batches:
-            for query, block, data_block in zip(*(batch.column(i) for i in range(3))):
-                if query.as_py() != number:
-                    if tree is not None:
-                        yield found()
-                    number, tree = query.as_py(), pickle.loads(block.as_py())
-                    best = Best(len(tree.ids), k)
-                search(tree, pickle.loads(data_block.as_py()), best)
-        if tree is not None:
-            yield found()
-
-    # The query set meets all vectors block by block.
-    pairs = numbered.join(data, "dim").select("query", "block", "data")
-    spread = pairs.repartition(tasks, "query", F.xxhash64("data")).sortWithinPartitions("query")
-    ranked = spread.mapInArrow(run, "query_id long, vec_id long, score long")
+            for cell, is_data, block in zip(*(batch.column(i) for i in range(3))):
+                if cell.as_py() != now:
+                    yield from found()
+                    now, held = cell.as_py(), []
+                tree = pickle.loads(block.as_py())
+                if not is_data.as_py():
+                    held.append((tree, Best(len(tree.ids), k)))
+                    continue
+                for query, best in held:
+                    if query.vectors.shape[1] == tree.vectors.shape[1]:
+                        search(query, tree, best)
+        yield from found()
+
+    # A grid of cells: each has one group of queries and one share of the vectors, so every
+    # query block meets every vector block once and no cell depends on a single key.
+    def cells(blocks: DataFrame, is_data: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64("block"), F.lit(tasks if is_data else groups))
+        others = F.explode(F.sequence(F.lit(0), F.lit((groups if is_data else tasks) - 1)))
+        share, group = (own, F.col("other")) if is_data else (F.col("other"), own)
+        return blocks.select("block", others.alias("other")).select((share * groups + group).alias("cell"), F.lit(is_data).alias("is_data"), "block")
+
+    dealt = cells(queries, False).unionByName(cells(data, True)).repartition(tasks * groups, "cell")
+    ranked = dealt.sortWithinPartitions("cell", "is_data").mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return ranked.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

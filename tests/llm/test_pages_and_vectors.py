@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from reefcast.llm import nearest
 from reefcast.llm.extraction import extract_text, main_text, minimum_cut
 from reefcast.llm.nearest import top_products
 
@@ -38,11 +39,15 @@ def test_cut_is_minimal():
         assert cost(minimum_cut(content, other, edges)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=n))))
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize("held, query_block", [(nearest.HELD, nearest.QUERY_BLOCK), (1, 7)])
+def test_top_products(spark, monkeypatch, held, query_block):
+    monkeypatch.setattr(nearest, "HELD", held)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", query_block)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(900, 12)).round(2)
     vectors[100:140] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, [1.0] * 12), (2000, None), (2010, [float("nan")] * 12), (2020, [None] * 12), (2030, [])]
+    rows += [(3000, [1.0, 2.0]), (3001, [0.5, 0.5])]  # compared with each other only
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     whole = np.floor(vectors.astype(np.float32).astype(float) * 1024).astype(int)
     want = set()
@@ -50,5 +55,6 @@ def test_top_products(spark):
         scores = whole @ whole[q]
         order = [i for i in np.lexsort((np.arange(900), -scores)) if i != q][:10]
         want |= {(q, rank + 1, int(i), int(scores[i])) for rank, i in enumerate(order)}
+    want.add((3000, 1, 3001, 1536 * 1024))
     assert set(map(tuple, top_products(df, df.vec_id % 10 == 0).collect())) == want
     assert top_products(df.limit(0), df.vec_id % 10 == 0).count() == 0
