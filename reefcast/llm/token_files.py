@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,25 +47,39 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
+        # Whether an id begins with a space, which byte-level vocabularies write as "Ġ".
+        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(self.vocabulary)])
         # Ids of each word after a space; first words, without one, have a space at the end.
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, parts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, all but the first after a space."""
+        ids = self._encode(" ".join(words))
+        raw = memoryview(ids.tobytes())
+        # A word holds no space, so an id that begins with one starts the next word.
+        ends = [0, *(4 * np.flatnonzero(self.spaced[ids])).tolist(), len(raw)]
+        return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit little-endian numbers, without special tokens."""
         known, parts = self.words, text.split(" ")
         first = parts[0]
         parts[0] += " "
-        if new := set(parts).difference(known):
-            if not first or any(not w or w[0].isspace() or w[-1].isspace() for w in new.difference(parts[:1]) | {first}):
-                return self._encode([text])[0]
+        found = list(map(known.get, parts))
+        if None in found:
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            new = [first, *{parts[i] for i in missing if i}]
+            if "" in new or list(map(str.strip, new)) != new:
+                return self._encode(text).tobytes()
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
-                new = set(parts)
-            known.update(zip(new, self._encode([first if w[-1] == " " else " " + w for w in new])))
-        return b"".join(map(known.__getitem__, parts))
+            known.update(zip([parts[0], *new[1:]], self._encode_words(new)))
+            for i in missing:
+                found[i] = known[parts[i]]
+        return b"".join(found)
 
 
 def encoder(path: str) -> Encoder:
