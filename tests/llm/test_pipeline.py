@@ -41,3 +41,10 @@ def test_stages_take_an_empty_table(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, folder).count() == 0
+
+
+def test_encoding_keeps_several_segmentations(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 3")
+    for row in corpus_pipeline.encode_pieces(spark, docs, folder).collect():
+        assert len({tuple(s.ids) for s in row.segments}) == corpus_pipeline.segmentation.N_BEST
+        assert row.ids == row.segments[0].ids
