@@ -87,13 +87,13 @@ def signatures(own: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else np.empty(0, np.uint64)
 
 
-def counts_of(own: np.ndarray) -> bytes:
-    """How many shingles fall into each of `CELLS` cells (255 at most).
+def counts_of(own: np.ndarray, cells: int = CELLS) -> bytes:
+    """How many shingles fall into each of `cells` cells (255 at most).
 
     The summed differences of two sets' counts never exceed the number of shingles in which
     the sets differ, so they rule out most pairs without the sets.
     """
-    return np.minimum(np.bincount((own >> np.uint64(11)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8).tobytes()
+    return np.minimum(np.bincount((own >> np.uint64(11)).astype(np.int64) % cells, minlength=cells), 255).astype(np.uint8).tobytes()
 
 
 def _may_link(counts: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
@@ -102,6 +102,18 @@ def _may_link(counts: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_s
     return 7 * apart <= sizes + other_sizes
 
 
+def fine_counts(own: np.ndarray) -> bytes:
+    """`counts_of` in a power of two of cells that grows with the set, so that few shingles share one."""
+    return counts_of(own, max(CELLS, 1 << (len(own).bit_length() - 1)))
+
+
+def may_link_finely(counts: bytes, size: int, others: bytes, other_size: int) -> bool:
+    """Whether sets with such `fine_counts` and sizes can be similar enough."""
+    cells = min(len(counts), len(others))
+    x, y = (np.minimum(np.frombuffer(c, np.uint8).reshape(-1, cells).sum(0, dtype=np.int64), 255) for c in (counts, others))
+    return 7 * int(np.abs(x - y).sum()) <= size + other_size
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), CELLS)
 
@@ -147,7 +159,22 @@ def _candidates(docs: DataFrame, text: str) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """The pairs (a, b) whose sets have 4 * similarity >= 3."""
+    """The pairs (a, b) whose sets have 4 * similarity >= 3.
+
+    Whole sets travel only with pairs that finer counts, an eighth of their size, don't rule out.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(1)]
+            columns = [batch.column(0), pa.array([len(s) for s in own], pa.int64()), pa.array([fine_counts(s) for s in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "counts"])
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(i) for i in range(2, 6)))
+            good = [may_link_finely(*(x.as_py() for x in row)) for row in rows]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(good, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,6 +189,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     found = _text_sets(docs, text).join(broadcast_if_small(needed, BROADCAST_SETS), "node", "left_semi")
     sets = materialize(found.groupBy("node").agg(F.first("shingles").alias("shingles")))
+    counted = sets.select("node", "shingles").mapInArrow(count, "node long, n long, counts binary")
+    first, second = counted.toDF("a", "n_a", "counts_a"), counted.toDF("b", "n_b", "counts_b")
+    close = pairs.join(first, "a").join(second, "b").select("a", "b", "counts_a", "n_a", "counts_b", "n_b")
+    pairs = materialize(close.mapInArrow(promising, "a long, b long"))
     of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
