@@ -59,3 +59,14 @@ def test_file_list_not_the_ledger_is_broadcast(spark, small_dir):
         if block.startswith("(") and "BroadcastExchange" in block.splitlines()[0]:
             assert "ledger_lines" not in block
     assert nodes
+
+
+def exchanges(text: str, column: str) -> list[str]:
+    """The hash exchanges of a plan whose rows carry `column`."""
+    blocks = [b for b in text.split("\n\n") if re.match(r"\(\d+\) Exchange", b) and "hashpartitioning" in b]
+    return [b for b in blocks if re.search(rf"Input[^\n]*\b{column}#", b)]
+
+
+def test_quality_report_exchanges_no_values(spark, small_dir):
+    text = plan(reports.ledger_quality_report(spark, small_dir))
+    assert not exchanges(text, "product_name") and exchanges(text, "defects")
