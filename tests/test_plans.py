@@ -67,6 +67,10 @@ def exchanges(text: str, column: str) -> list[str]:
     return [b for b in blocks if re.search(rf"Input[^\n]*\b{column}#", b)]
 
 
+def test_duplicate_sales_need_one_exchange_of_the_ledger(spark, small_dir):
+    assert len(exchanges(plan(reports.duplicate_lines(spark, small_dir)), "revenue")) == 1
+
+
 def test_quality_report_exchanges_no_values(spark, small_dir):
     text = plan(reports.ledger_quality_report(spark, small_dir))
     assert not exchanges(text, "product_name") and exchanges(text, "defects")
