@@ -55,10 +55,10 @@ def refresh_derived(spark: SparkSession, table_dir: str, touched: DataFrame) ->
     products = read_partitioned(spark, f"{root}/{PRODUCT_PARTIALS}", "path")
     if daily is not None:
         weekly = S.weekly_mean(S.combine_daily(daily.join(touched, "branch_id", "left_semi")))
-        replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched)
+        replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched, partition_by=())
     if products is not None:
         rfm = R.rfm_from_partials(products.join(touched, "branch_id", "left_semi"))
-        replace_partitions(rfm, f"{root}/{RFM_TABLE}", "branch_id", replaced=touched)
+        replace_partitions(rfm, f"{root}/{RFM_TABLE}", "branch_id", replaced=touched, partition_by=())
 
 
 def start_ledger_stream(
