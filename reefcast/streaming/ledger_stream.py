@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reefcast.operators import rfm as R
 from reefcast.operators import series as S
 from reefcast.plans.ingest import DAILY_PARTIALS, PRODUCT_PARTIALS, apply_workbook_batch
-from reefcast.storage import read_partitioned, replace_partitions
+from reefcast.storage import materialize, read_partitioned, replace_partitions
 
 WORKBOOK_SCHEMA = T.StructType(
     [
@@ -57,7 +57,9 @@ def refresh_derived(spark: SparkSession, table_dir: str, touched: DataFrame) ->
         weekly = S.weekly_mean(S.combine_daily(daily.join(touched, "branch_id", "left_semi")))
         replace_partitions(weekly, f"{root}/{WEEKLY_TABLE}", "branch_id", replaced=touched, partition_by=())
     if products is not None:
-        rfm = R.rfm_from_partials(products.join(touched, "branch_id", "left_semi"))
+        # Written, as there are far fewer products than partials, and the table reads them twice.
+        combined = materialize(R.combine_products(products.join(touched, "branch_id", "left_semi")))
+        rfm = R.rfm_of_products(combined)
         replace_partitions(rfm, f"{root}/{RFM_TABLE}", "branch_id", replaced=touched, partition_by=())
 
 
