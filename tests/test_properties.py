@@ -27,17 +27,20 @@ SLOW = settings(max_examples=8, deadline=None, suppress_health_check=[HealthChec
 def test_exact_quantiles_equal_numpy_linear(spark, groups, buckets):
     rows = [(g, float(v)) for g, vals in enumerate(groups) for v in vals]
     long = spark.createDataFrame(rows, "g int, v double").repartition(3)
-    got = {r["g"]: r["q"] for r in R.exact_quantiles(long, ["g"], buckets=buckets).collect()}
-    for g, vals in enumerate(groups):
-        want = np.percentile(np.array(vals, dtype=float), [20, 40, 60, 80], method="linear")
-        assert got[g] == pytest.approx(list(want), abs=1e-9)
+    # Groups in one range, all cut into ranges, and only those of more than ten distinct values cut.
+    for whole in (100_000, 0, 10):
+        got = {r["g"]: r["q"] for r in R.exact_quantiles(long, ["g"], buckets=buckets, whole=whole).collect()}
+        for g, vals in enumerate(groups):
+            want = np.percentile(np.array(vals, dtype=float), [20, 40, 60, 80], method="linear")
+            assert got[g] == pytest.approx(list(want), abs=1e-9)
 
 
 def test_quantiles_of_a_group_with_one_frequent_value(spark):
     values = [7.0] * 900 + [float(v) for v in range(100)]
     long = spark.createDataFrame([(1, v) for v in values], "g int, v double")
-    ((_, got),) = R.exact_quantiles(long, ["g"], (0.0, 0.004, 0.5, 0.95, 1.0)).collect()
-    assert got == pytest.approx(list(np.percentile(values, [0, 0.4, 50, 95, 100])))
+    for whole in (100_000, 0):
+        ((_, got),) = R.exact_quantiles(long, ["g"], (0.0, 0.004, 0.5, 0.95, 1.0), whole=whole).collect()
+        assert got == pytest.approx(list(np.percentile(values, [0, 0.4, 50, 95, 100])))
 
 
 @SLOW
