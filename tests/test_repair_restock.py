@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reefcast.operators import holt_winters as hw
 from reefcast.operators.forecast import forecast
 from reefcast.operators.ranges import forecast_ranges, simulate
-from reefcast.operators.repair import explain_profit_change, repaired
+from reefcast.operators.repair import entered_again, explain_profit_change, repaired
 from reefcast.operators.restock import restock_forecast
 from reefcast.plans.repair import repair_ledger
 from reefcast.storage import read_current
@@ -128,3 +128,15 @@ def test_every_forecast_step_has_a_range(spark):
     got = forecast_ranges(forecast(branches, filled)).orderBy("step").collect()
     assert [(r["branch_id"], r["step"]) for r in got] == [(1, 1), (1, 2), (1, 3)]
     assert all(r["low"] < r["predicted"] < r["high"] and r["total_low"] < r["total_high"] for r in got)
+
+
+def test_sales_that_differ_in_where_a_value_is_missing_are_no_repeats(spark):
+    when = "2024-01-05"
+    rows = [
+        {"file_id": 1, "sale_time": when, "product_name": None, "category": "Pakan"},
+        {"file_id": 2, "sale_time": when, "product_name": "Pakan", "category": None},
+        {"file_id": 2, "sale_time": when, "product_name": None, "category": None},
+        {"file_id": 3, "sale_time": when, "product_name": None, "category": None, "profit": 1},
+    ]
+    found = entered_again(ledger_frame(spark, rows)).collect()
+    assert [(r["product_name"], r["category"], r["kept_file_id"]) for r in found] == [(None, None, 3)]
