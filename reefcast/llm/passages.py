@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reefcast.llm.blocks import (
-    BLOCK_SCHEMA, ROW_SCHEMA, bucket_count, dealt, gathered, mix, packed, packed_rows, unpacked_rows,
+    BLOCK_SCHEMA, ROW_SCHEMA, bucket_count, by_bucket, dealt, gathered, mix, packed, packed_rows, unpacked_rows,
 )
 from reefcast.llm.columns import free_name, read
 from reefcast.llm.suffixes import sort_suffixes
@@ -31,7 +31,10 @@ SEED = 16
 # Stretches are cut after so many strings, so that repetitive texts make no long ones.
 STRETCH = 64
 BROADCAST_BYTES = 64 << 20
+# Documents in a batch of shared minimizers.
+ANSWERS = 1 << 12
 LAST = (1 << 63) - 1
+RUNS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -80,14 +83,19 @@ def _shared(docs: DataFrame) -> DataFrame:
             order = np.argsort(docs_, kind="stable")
             keys, docs_ = keys[order], docs_[order]
             if len(keys):
-                first = np.flatnonzero(np.concatenate(([True], docs_[1:] != docs_[:-1])))
-                ends = np.append(first[1:], len(keys))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs_[first]), pa.array([keys[a:b].tobytes() for a, b in zip(first.tolist(), ends.tolist())], pa.binary())], ["doc", "keys"]
-                )
+                yield by_bucket(keys, docs_, (mix(docs_.view(np.uint64)) >> np.uint64(33)) % np.uint64(buckets), buckets)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, docs_ in gathered(batches, by_doc=True):
+            first = np.flatnonzero(np.concatenate(([True], docs_[1:] != docs_[:-1])))
+            ends = np.append(first[1:], len(keys))
+            for i in range(0, len(first), ANSWERS):
+                own = [keys[a:b].tobytes() for a, b in zip(first[i : i + ANSWERS].tolist(), ends[i : i + ANSWERS].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(docs_[first[i : i + ANSWERS]]), pa.array(own, pa.binary())], ["doc", "keys"])
 
-    found = dealt(docs.mapInArrow(send, BLOCK_SCHEMA), buckets).mapInArrow(meet, "doc long, keys binary")
-    return found.groupBy("doc").agg(F.collect_list("keys").alias("keys"))
+    # Answers travel in blocks too: a document has shared minimizers in nearly every bucket.
+    met = dealt(docs.mapInArrow(send, BLOCK_SCHEMA), buckets).mapInArrow(meet, BLOCK_SCHEMA)
+    return dealt(met, buckets).mapInArrow(answer, "doc long, keys binary")
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +158,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             for doc, text, keys in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 raw = _bytes(text.as_py())
                 minimizer, first, last = stretches(np.frombuffer(raw, np.uint8))
-                wanted = np.isin(minimizer, np.frombuffer(b"".join(keys), np.uint64))
+                wanted = np.isin(minimizer, np.frombuffer(keys, np.uint64))
                 first, last = first[wanted], last[wanted]
                 pieces = [raw[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -162,15 +170,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return dealt(sent, buckets).mapInArrow(_covered, "doc long, start long, stop long")
 
 
-def _runs(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal runs of covered bytes."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(stop, out[-1][1])
-        else:
-            out.append((start, stop))
-    return out
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with their spans joined to maximal runs of covered bytes."""
+    for batch in batches:
+        rows = []
+        for spans in batch.column(1):
+            flat = spans.values.flatten()
+            starts, stops = (x.to_numpy() for x in flat)
+            order = np.argsort(starts, kind="stable")
+            starts, ends = starts[order], np.maximum.accumulate(stops[order])
+            new = np.flatnonzero(np.concatenate(([True], starts[1:] > ends[:-1])))
+            last = np.append(new[1:], len(starts)) - 1
+            rows.append([{"start": a, "stop": b} for a, b in zip(starts[new].tolist(), ends[last].tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, RUNS)], batch.schema.names)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,22 +196,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     number, found = free_name("doc_", docs), free_name("spans_", docs)
     own = F.coalesce(F.col(key).cast("long"), F.lit(LAST))
     spans = repeated_spans(docs.select(own.alias("doc"), F.col(text).alias("text")))
-    merged = materialize(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias(found))).withColumnRenamed("doc", number)
+    grouped = spans.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    runs = materialize(grouped.mapInArrow(_runs, "doc long, spans array<struct<start:long,stop:long>>"))
+    merged = runs.select(F.col("doc").alias(number), F.col("spans").alias(found))
     size = merged.agg(F.coalesce(F.sum(16 + 16 * F.size(found)), F.lit(0))).first()[0]
     joined = docs.withColumn(number, own).join(F.broadcast(merged) if size <= BROADCAST_BYTES else merged, number, "left").drop(number)
     kind = "struct<n_bytes:long,spans:array<struct<start:long,stop:long>>,kept:binary>"
     schema = T.StructType([*docs.schema, T.StructField("removed", T._parse_datatype_string(kind))])
     place = docs.columns.index(next(c for c in docs.columns if c.lower() == text.lower()))
-    arrow = pa.struct([("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary())])
+    arrow = pa.struct([("n_bytes", pa.int64()), ("spans", RUNS), ("kept", pa.binary())])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for x, spans_ in zip(batch.column(place), batch.column(batch.num_columns - 1)):
-                raw, runs = _bytes(x.as_py()), _runs(spans_.as_py() or [])
-                edges = [0, *(e for run in runs for e in run), len(raw)]
+                raw, runs = _bytes(x.as_py()), spans_.as_py() or []
+                edges = [0, *(e for run in runs for e in (run["start"], run["stop"])), len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append({"n_bytes": len(raw), "spans": [{"start": a, "stop": b} for a, b in runs], "kept": kept})
+                rows.append({"n_bytes": len(raw), "spans": runs, "kept": kept})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(rows, arrow)], [*batch.schema.names[:-1], "removed"])
 
     return joined.mapInArrow(apply, schema)
